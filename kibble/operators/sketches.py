@@ -1,0 +1,52 @@
+"""Mergeable heavy-hitter summaries for weighted counts.
+
+Spark has sketches for distinct counts (HyperLogLog++ in ``approx_count_distinct``) and for
+quantiles (``percentile_approx``) but none for frequent items by weight. ``heavy_hitters``
+builds one as a Misra-Gries summary: each partition keeps at most ``k`` counters, the
+summaries are merged by a group-by on the item, and the shuffle carries at most ``k`` rows
+per task however many distinct items the data holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(item: str, weight: str, k: int):
+    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Exact weights of the items seen in this partition, then the Misra-Gries reduction
+        # to k counters: subtract the (k+1)-th largest weight and keep what stays positive.
+        # Every estimate is low by at most n_p / (k + 1), n_p the partition's total weight.
+        totals: pd.Series | None = None
+        for batch in batches:
+            part = batch.dropna(subset=[item, weight]).groupby(item)[weight].sum()
+            totals = part if totals is None else totals.add(part, fill_value=0)
+        if totals is None or totals.empty:
+            return
+        if len(totals) > k:
+            ordered = totals.sort_values(ascending=False, kind="stable")
+            cut = ordered.iloc[k]
+            kept = ordered.iloc[:k] - cut
+            totals = kept[kept > 0]
+        out = totals.reset_index()
+        out.columns = [item, "counter"]
+        yield out.astype({item: "int64", "counter": "float64"})
+
+    return reduce_partition
+
+
+def heavy_hitters(df: DataFrame, item: str, weight: str, k: int = 2000) -> DataFrame:
+    """Misra-Gries estimates of each frequent ``item``'s total ``weight``.
+
+    Returns ``item`` and ``estimate``: for every item the estimate (0 when absent) lies in
+    [true - W / k, true], W the total non-NULL weight, so every item above a share ``s`` of W
+    has an estimate above ``s - 1/k``. Rows with a NULL item or weight count for nothing.
+    Weights must be non-negative; ``item`` must be an integer column.
+    """
+    rows = df.select(F.col(item).cast("bigint").alias(item), F.col(weight).cast("double").alias(weight))
+    summaries = rows.mapInPandas(_summarise(item, weight, k), f"{item} bigint, counter double")
+    return summaries.groupBy(item).agg(F.sum("counter").alias("estimate"))
