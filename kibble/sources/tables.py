@@ -82,12 +82,12 @@ def write_sorted(df: DataFrame, path: str, sort_key: list[str], mode: str = "ove
     """Write ``df`` ordered by ``sort_key``: range-partitioned, then sorted within each file.
 
     Range partitioning samples the key to cut balanced slices, so the sort is distributed;
-    the files are in key order and each file is sorted, which keeps min/max statistics tight
-    for readers filtering on the key.
+    the files are in key order by part number and each file is sorted, which keeps min/max
+    statistics tight for readers filtering on the key. No slice count is fixed, so adaptive
+    execution merges small slices: a ten-row report becomes one file, a large one many.
     """
     cols = [F.col(c).asc_nulls_first() for c in sort_key]
-    partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    df.repartitionByRange(int(partitions), *cols).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
+    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
