@@ -145,13 +145,14 @@ def _fact_checks(new_sales: DataFrame) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
-                   tables: tuple[str, ...] | None = None) -> DataFrame:
+                   tables: tuple[str, ...] | None = None, quarantine: str = QUARANTINE) -> DataFrame:
     """Load one staging batch into the warehouse under ``base``; return per table
     ``table_name``, ``rows_before`` and ``rows_added``, plus a ``quarantined_sales`` row
     (rows_added = dated staging rows set aside for an unresolved key).
 
     ``tables`` limits the run to some tables (in load order); parents that are not loaded
-    must already be stored. Running the same batch again adds nothing.
+    must already be stored. Running the same batch again adds nothing. Unresolved sales
+    replace the table ``quarantine`` under ``base``.
     """
     store = StoredWarehouse(spark, base)
     wanted = [t.name for t in WAREHOUSE_TABLES if tables is None or t.name in tables]
@@ -162,7 +163,7 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
         if name == FACT_SALES.name:
             w = store.tables()
             resolved = resolve_sales(staging, w.dim_product, w.dim_seller, w.dim_customer, w.dim_store)
-            quarantined = store.replace(resolved.where(unresolved(resolved)), QUARANTINE)
+            quarantined = store.replace(resolved.where(unresolved(resolved)), quarantine)
             checks = store.replace(_hard_checks(store).unionByName(
                 _fact_checks(resolved.where(~unresolved(resolved)))), CHECKS)
             failed = checks.where(F.col("blocking") & (F.col("violations") > 0))
