@@ -207,3 +207,36 @@ def revenue_by_pet_type_job(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_store_country_matrix_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_store_country_matrix(Warehouse.read(spark, base))
+
+
+def customer_repeat_interval(w: Warehouse) -> DataFrame:
+    """Per customer with a dated sale: distinct purchase days, first and last, and the mean
+    number of days between consecutive purchase days (NULL with a single purchase day).
+
+    The mean of consecutive gaps telescopes to (last - first) / (days - 1), so it is an
+    exact plain aggregate: no window sorts a customer's sales, and a customer holding a
+    large share of all sales is reduced map-side like any other.
+    """
+    per_customer = w.fact_sales.where(F.col("sale_date").isNotNull()).groupBy("sale_customer_id").agg(
+        F.count_distinct("sale_date").alias("purchase_days"),
+        F.min("sale_date").alias("first_purchase_date"),
+        F.max("sale_date").alias("last_purchase_date"),
+    )
+    span = F.datediff("last_purchase_date", "first_purchase_date")
+    mean_gap = F.when(F.col("purchase_days") > 1, span / (F.col("purchase_days") - 1))
+    return per_customer.select("sale_customer_id", "purchase_days", "first_purchase_date", "last_purchase_date",
+                               mean_gap.cast("double").alias("mean_days_between"))
+
+
+CUSTOMER_REPEAT_INTERVAL_SQL = """
+SELECT sale_customer_id, COUNT(DISTINCT sale_date) AS purchase_days, MIN(sale_date) AS first_purchase_date,
+       MAX(sale_date) AS last_purchase_date,
+       CASE WHEN COUNT(DISTINCT sale_date) > 1
+            THEN CAST(date_diff('day', MIN(sale_date), MAX(sale_date)) AS DOUBLE) / (COUNT(DISTINCT sale_date) - 1)
+       END AS mean_days_between
+FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY sale_customer_id
+"""
+
+
+def customer_repeat_interval_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_repeat_interval(Warehouse.read(spark, base))

@@ -193,3 +193,38 @@ def store_revenue_share_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_by_seller_job(spark: SparkSession, base: str) -> DataFrame:
     return sales_by_seller(Warehouse.read(spark, base))
+
+
+def store_category_mix(w: Warehouse) -> DataFrame:
+    """Per store and product category sold there: revenue and its share of the store's revenue.
+
+    The fact is totalled by (store, product) before the product join, so the join sees one
+    row per pair; the store totals come from the same small per-(store, category) table.
+    The share is NULL when the store's revenue is 0 or NULL; a NULL category is one group.
+    """
+    per_pair = sales_totals(w.fact_sales, ["sale_store_id", "sale_product_id"])
+    products = w.dim_product.select("sale_product_id", "product_category")
+    mix = combine_totals(per_pair.join(products, "sale_product_id"), ["sale_store_id", "product_category"])
+    store_totals = mix.groupBy("sale_store_id").agg(F.sum("total_revenue").alias("store_revenue"))
+    stores = w.dim_store.select("sale_store_id", "store_name")
+    share = F.when(F.col("store_revenue") != 0,
+                   F.col("total_revenue").cast("double") / F.col("store_revenue").cast("double"))
+    return mix.join(store_totals, "sale_store_id").join(stores, "sale_store_id", "left").select(
+        "sale_store_id", "store_name", "product_category", "total_revenue", share.alias("revenue_share"))
+
+
+STORE_CATEGORY_MIX_SQL = f"""
+WITH mix AS (
+  SELECT f.sale_store_id, p.product_category, {REVENUE_SQL} AS total_revenue
+  FROM fact_sales f JOIN dim_product p USING (sale_product_id)
+  GROUP BY 1, 2)
+SELECT m.sale_store_id, s.store_name, m.product_category, m.total_revenue,
+       CASE WHEN SUM(m.total_revenue) OVER (PARTITION BY m.sale_store_id) <> 0
+            THEN CAST(m.total_revenue AS DOUBLE)
+                 / CAST(SUM(m.total_revenue) OVER (PARTITION BY m.sale_store_id) AS DOUBLE) END AS revenue_share
+FROM mix m LEFT JOIN dim_store s USING (sale_store_id)
+"""
+
+
+def store_category_mix_job(spark: SparkSession, base: str) -> DataFrame:
+    return store_category_mix(Warehouse.read(spark, base))

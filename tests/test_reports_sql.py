@@ -27,6 +27,7 @@ CASES = [
     (customer_marts.customer_lifetime_summary_job, customer_marts.CUSTOMER_LIFETIME_SUMMARY_SQL),
     (customer_marts.revenue_by_pet_type_job, customer_marts.REVENUE_BY_PET_TYPE_SQL),
     (customer_marts.customer_store_country_matrix_job, customer_marts.CUSTOMER_STORE_COUNTRY_MATRIX_SQL),
+    (customer_marts.customer_repeat_interval_job, customer_marts.CUSTOMER_REPEAT_INTERVAL_SQL),
     (integrity.warehouse_orphan_keys_job, integrity.WAREHOUSE_ORPHAN_KEYS_SQL),
     (integrity.warehouse_key_uniqueness_job, integrity.WAREHOUSE_KEY_UNIQUENESS_SQL),
     (integrity.revenue_reconciliation_job, integrity.REVENUE_RECONCILIATION_SQL),
@@ -57,6 +58,7 @@ CASES = [
     (store_marts.top_3_stores_per_country_job, store_marts.TOP_3_STORES_PER_COUNTRY_SQL),
     (store_marts.store_revenue_share_job, store_marts.STORE_REVENUE_SHARE_SQL),
     (store_marts.sales_by_seller_job, store_marts.SALES_BY_SELLER_SQL),
+    (store_marts.store_category_mix_job, store_marts.STORE_CATEGORY_MIX_SQL),
     (supplier_marts.top_suppliers_by_revenue_job, supplier_marts.TOP_SUPPLIERS_BY_REVENUE_SQL),
     (supplier_marts.avg_price_by_supplier_job, supplier_marts.AVG_PRICE_BY_SUPPLIER_SQL),
     (supplier_marts.sales_by_supplier_country_job, supplier_marts.SALES_BY_SUPPLIER_COUNTRY_SQL),
