@@ -49,6 +49,8 @@ from kibble.sources.tables import Warehouse, path_exists, read_staging, work_dir
 
 QUARANTINE = "quarantined_sales"
 CHECKS = "load_checks"
+# Dated staging sales with their looked-up keys, written once per fact load.
+RESOLVED = "resolved_sales"
 
 
 class LoadCheckError(RuntimeError):
@@ -152,7 +154,8 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
 
     ``tables`` limits the run to some tables (in load order); parents that are not loaded
     must already be stored. Running the same batch again adds nothing. Unresolved sales
-    replace the table ``quarantine`` under ``base``.
+    replace the table ``quarantine`` under ``base``; the batch's sales with their looked-up
+    keys replace the table ``resolved_sales`` there.
     """
     store = StoredWarehouse(spark, base)
     wanted = [t.name for t in WAREHOUSE_TABLES if tables is None or t.name in tables]
@@ -162,7 +165,11 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
         before = _count(existing)
         if name == FACT_SALES.name:
             w = store.tables()
-            resolved = resolve_sales(staging, w.dim_product, w.dim_seller, w.dim_customer, w.dim_store)
+            # Written once and read back: the quarantine, the checks and the fact all scan this
+            # table instead of repeating the four lookup joins, and lost executors recompute
+            # from it rather than from staging.
+            resolved = store.replace(
+                resolve_sales(staging, w.dim_product, w.dim_seller, w.dim_customer, w.dim_store), RESOLVED)
             quarantined = store.replace(resolved.where(unresolved(resolved)), quarantine)
             checks = store.replace(_hard_checks(store).unionByName(
                 _fact_checks(resolved.where(~unresolved(resolved)))), CHECKS)
