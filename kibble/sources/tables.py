@@ -136,3 +136,13 @@ class Warehouse:
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(t.name, getattr(self, t.name)) for t in WAREHOUSE_TABLES]
+
+    def register_views(self) -> list[str]:
+        """Expose the seven tables to ``spark.sql`` as session views named after them.
+
+        Views are lazy: a SQL query over them plans against the Parquet scans like the
+        DataFrame jobs do, with the same pruning and pushdown. Returns the view names.
+        """
+        for name, df in self.items():
+            df.createOrReplaceTempView(name)
+        return [name for name, _ in self.items()]
