@@ -116,12 +116,17 @@ def _hard_checks(store: StoredWarehouse) -> DataFrame:
     rows = []
     for t in WAREHOUSE_TABLES[:-1]:
         df = store.read(t.name)
-        rows.append(unique_violations(df, [t.primary_key]).select(
-            F.lit(t.name).alias("table_name"), F.lit("primary key " + t.primary_key).alias("check_name"),
-            F.col("violating_keys").alias("violations"), F.lit(True).alias("blocking")))
-        rows.append(df.agg(F.count_if(F.col(t.primary_key).isNull()).cast("bigint").alias("violations")).select(
-            F.lit(t.name).alias("table_name"), F.lit("not null " + t.primary_key).alias("check_name"),
-            "violations", F.lit(True).alias("blocking")))
+        # Primary key repeats and NULLs from one grouped pass over the table.
+        pk = F.col(t.primary_key)
+        per_key = df.groupBy(pk.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        rows.append(per_key.agg(
+            F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("_dup"),
+            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("_null"),
+        ).select(F.inline(F.array(
+            F.struct(F.lit(t.name).alias("table_name"), F.lit("primary key " + t.primary_key).alias("check_name"),
+                     F.col("_dup").alias("violations"), F.lit(True).alias("blocking")),
+            F.struct(F.lit(t.name).alias("table_name"), F.lit("not null " + t.primary_key).alias("check_name"),
+                     F.col("_null").alias("violations"), F.lit(True).alias("blocking"))))))
         for key in t.unique_keys:
             rows.append(unique_violations(df, list(key)).select(
                 F.lit(t.name).alias("table_name"), F.lit("unique " + ", ".join(key)).alias("check_name"),
