@@ -21,6 +21,10 @@ from kibble.llm.tables import free_name
 from kibble.sources.tables import read_table
 
 
+#: Characters of a text that place it in the sort before its hash does.
+LEAD = 32
+
+
 def normalised(text: Column) -> Column:
     """``text`` with every run of ASCII white space as one space; NULL as the empty text."""
     runs = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -46,9 +50,15 @@ def _fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([text.take(heads), ids.take(heads), members], ["content", "first_id", "ids"])
 
 
-def _sorted_content(folded: DataFrame, content: str, *order: Column) -> tuple[DataFrame, Window]:
-    """Rows range-partitioned by content, and the window over neighbours with equal content."""
-    return folded.repartitionByRange(content), Window.partitionBy(content).orderBy(*order)
+def _sorted_content(rows: DataFrame, content: str, *order: Column) -> tuple[DataFrame, Window]:
+    """Rows range-partitioned by content, and the window over neighbours with equal content.
+
+    Spark's splitters are sampled from each text's first characters and its hash, not from whole texts,
+    so what it gathers to choose them stays small; texts that begin alike are still dealt apart.
+    """
+    lead, mark = free_name(rows, "lead"), free_name(rows, "mark")
+    rows = rows.withColumns({lead: F.left(F.col(content), F.lit(LEAD)), mark: F.xxhash64(content)})
+    return rows.repartitionByRange(lead, mark), Window.partitionBy(lead, mark, content).orderBy(*order)
 
 
 def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
