@@ -117,9 +117,11 @@ class Layer:
         error = -np.exp(self.log_probability(rows))
         error[np.arange(len(target)), target] += 1
         for r in rows:
-            order = np.argsort(r, kind="stable")
-            which, first = np.unique(r[order], return_index=True)
-            slope = np.add.reduceat(error[order], first, axis=0)
+            order = np.argsort(r.astype(np.uint16), kind="stable")  # short integers are sorted in one pass
+            near = r[order]
+            first = np.flatnonzero(np.diff(near, prepend=-1))
+            which = near[first]
+            slope = error.sum(axis=0, keepdims=True) if len(first) == 1 else np.add.reduceat(error[order], first, axis=0)
             self.size[which] += (slope**2).mean(axis=1)
             self.weights[which] += RATE * slope / (np.sqrt(self.size[which]) + 1e-3)[:, None]
             self.seen[which] += np.diff(np.append(first, len(r)))
