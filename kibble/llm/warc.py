@@ -159,7 +159,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fil
         return pd.Series(np.searchsorted(bounds, page_id.to_numpy(), "right").astype(np.int32))
 
     dealt = notes.union(whole).withColumn("shard", shard_of(F.coalesce("page_id", F.lit(-(1 << 63)))))
-    dealt = dealt.repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "kind", "url", "html")
+    dealt = dealt.repartitionById(len(starts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "kind", "url", "html")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[tuple[int, tuple]]:
