@@ -4,8 +4,8 @@ Vectors are scaled to length one, so that a cosine of at least c means a squared
 most 2 - 2c. They are rotated onto their principal axes and split into blocks of few dimensions.
 Each block gets a share of that squared distance in proportion to its variance; the shares sum to the
 whole, so two near vectors keep within the budget in at least one block. Each block is range-joined:
-vectors are filed in cells as wide as the block's distance, and only equal and neighbouring cells
-are compared, tile by tile. What keeps within a block's budget is verified exactly in double precision.
+vectors are filed by their place on its leading axis in cells as wide as the block's distance, and only
+equal and neighbouring cells are compared, tile by tile. What keeps within a block's budget is verified exactly in double precision.
 
 A tile holds a bounded number of vectors, so a crowded cell becomes many small tasks. Equal vectors
 are folded into one before the join. Tasks return sums and a spanning forest of the links they
@@ -27,10 +27,8 @@ from kibble.sources.tables import read_table
 
 MIN_COSINE = 0.9
 BLOCKS = 4
-#: Leading axes of a block that make up its cells.
-CELL_AXES = 2
 #: Vectors in a tile, and vectors that the rotation is fitted to (any rotation gives the same result).
-TILE, SAMPLE = 2048, 5000
+TILE, SAMPLE = 8192, 5000
 #: Slack of the block budgets, which covers rounding in single precision.
 SLACK = 1e-5
 
@@ -88,23 +86,20 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, blocks: int
                 continue
             turned = _unit(batch["vector"].flatten().to_numpy(zero_copy_only=False), size) @ turn
             for b, span in enumerate(spans):
-                cells = np.zeros((len(turned), CELL_AXES), np.int32)
-                lead = turned[:, span][:, :CELL_AXES]
-                cells[:, : lead.shape[1]] = np.floor(lead / np.sqrt(budget[b]))
-                columns = [pa.array(np.full(len(turned), b, np.int32)), pa.array(cells[:, 0]), pa.array(cells[:, 1]), batch["id"], batch["copies"], batch["vector"]]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "x", "y", "id", "copies", "vector"])
-
-    filed = vectors.select("id", "vector", "copies").mapInArrow(file_in_cells, "block int, x int, y int, id long, copies long, vector array<float>")
-    crowd = filed.groupBy("block", "x", "y").agg(F.count("*").alias("crowd"))
+                cell = np.floor(turned[:, span.start] / np.sqrt(budget[b])).astype(np.int32)
+                columns = [pa.array(np.full(len(turned), b, np.int32)), pa.array(cell), batch["id"], batch["copies"], batch["vector"]]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "cell", "id", "copies", "vector"])
+
+    filed = vectors.select("id", "vector", "copies").mapInArrow(file_in_cells, "block int, cell int, id long, copies long, vector array<float>")
+    crowd = filed.groupBy("block", "cell").agg(F.count("*").alias("crowd"))
     split = F.pmod(F.xxhash64("id"), F.ceil(F.col("crowd") / TILE)).alias("part")
-    cell = ["block", "x", "y"]
-    tiles = filed.join(crowd, cell).groupBy(*cell, split).agg(F.collect_list(F.struct("id", "copies", "vector")).alias("rows"))
+    tiles = filed.join(crowd, ["block", "cell"]).groupBy("block", "cell", split).agg(F.collect_list(F.struct("id", "copies", "vector")).alias("rows"))
     tiles = cut_lineage(tiles.withColumn("tile", F.monotonically_increasing_id()))
 
-    places = tiles.select(*cell, "tile")
-    steps = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
-    moved = places.select("block", "x", "y", F.col("tile").alias("one"), steps.alias("s")).select("block", (F.col("x") + F.col("s.i")).alias("x"), (F.col("y") + F.col("s.j")).alias("y"), "one")
-    pairs = moved.join(places.withColumnRenamed("tile", "two"), cell).where("one <= two").select("one", "two")
+    places = tiles.select("block", "cell", "tile")
+    near_cell = F.explode(F.array(F.col("cell") - 1, "cell", F.col("cell") + 1)).alias("cell")
+    moved = places.select("block", near_cell, F.col("tile").alias("one"))
+    pairs = moved.join(places.withColumnRenamed("tile", "two"), ["block", "cell"]).where("one <= two").select("one", "two")
     data = tiles.select("tile", "block", "rows")
     work = pairs.join(data.toDF("one", "block", "here"), "one").join(data.select("tile", "rows").toDF("two", "there"), "two")
 
@@ -143,7 +138,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, blocks: int
                     yield pa.RecordBatch.from_arrays([pa.array(ids_), pa.array(links), none[0], none[0]], names)
                     yield pa.RecordBatch.from_arrays([none[1], none[1], pa.array(tree[:, 0]), pa.array(tree[:, 1])], names)
 
-    work = work.select("one", "two", "block", "here", "there").repartition(F.col("one"), F.col("two"))
+    work = work.select("one", "two", "block", "here", "there")
     found = cut_lineage(work.mapInArrow(compare, "id long, links long, left long, right long"))
     near = found.where("id is not null").groupBy("id").agg(F.sum("links").alias("links"))
     return near, found.where("left is not null").select("left", "right")
