@@ -174,7 +174,9 @@ def plan_mix(
     extra = beyond.groupBy("pattern").agg(F.min(F.struct(off.alias("off"), "pick"))["pick"].alias("extra"))
     plan = quotas.join(cuts, "pattern", "left").join(extra, "pattern", "left")
     none = F.lit(-1)
-    return sized, cut_lineage(plan.select("pattern", "source_size", "target", "passes", F.coalesce("cut", none).alias("cut"), F.coalesce("extra", none).alias("extra")))
+    plan = plan.select("pattern", "source_size", "target", "passes", F.coalesce("cut", none).alias("cut"), F.coalesce("extra", none).alias("extra"))
+    # as a local table its size is known, so that Spark doesn't deal documents by pattern to join a few rows
+    return sized, spark.createDataFrame(plan.toArrow())
 
 
 def _times(pick: str, passes: str, cut: str, extra: str) -> Column:
