@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAN = float("nan")
 
 
+def _varies(column: str) -> Column:
+    """Whether a column holds different values. A merged variance can't tell: partial sums of equal
+    values leave a rounding residue above zero."""
+    return F.coalesce(F.min(column) < F.max(column), F.lit(False)).alias(f"{column}_varies")
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: ``n`` pairs and their population Pearson correlation ``r``.
 
@@ -17,8 +23,8 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
         .select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     s = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
-                  F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+                  F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), _varies("x"), _varies("y"))
+    ok = F.col("x_varies") & F.col("y_varies")
     return s.select("n", F.when(ok, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
                     .otherwise(F.lit(NAN)).alias("r"))
 
@@ -33,10 +39,10 @@ def least_squares(df: DataFrame, x: str, y: str) -> DataFrame:
         .select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     s = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
                   F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-                  F.avg("x").alias("mx"), F.avg("y").alias("my"))
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+                  F.avg("x").alias("mx"), F.avg("y").alias("my"), _varies("x"), _varies("y"))
+    ok = F.col("x_varies")
     slope = F.col("cxy") / F.col("vx")
-    r2 = F.when(F.col("vy") > 0, F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).otherwise(F.lit(1.0))
+    r2 = F.when(F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).otherwise(F.lit(1.0))
     return s.select(
         "n",
         F.when(ok, slope).otherwise(F.lit(NAN)).alias("slope"),

@@ -1,8 +1,7 @@
-"""Approximate reports: distinct counts, quantiles, heavy hitters and sampled totals.
+"""Approximate reports (distinct counts, quantiles, sampled totals) and the heaviest products.
 
-Each answers a question whose exact form needs a large shuffle (every distinct customer per
-store, every sale total per month, every product's units) with a bounded summary per task
-instead, so the shuffle is a few kilobytes per task whatever the data size.
+The approximate ones answer questions whose exact form needs a large shuffle (every distinct
+customer per store, every sale total per month) with a bounded summary per task instead.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.operators.sketches import heavy_hitters
 from kibble.plans.common import dated
 from kibble.sources.tables import Warehouse, read_staging
 
@@ -18,12 +16,12 @@ from kibble.sources.tables import Warehouse, read_staging
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of each month's sales.
 QUANTILE_ACCURACY = 10_000
-# A product is heavy above this share of all units and never reported below half of it.
+# A product is heavy above this share of all units.
 HEAVY_SHARE = 0.01
-# Misra-Gries counters per task: estimates are low by at most 1/k of all units.
-HEAVY_COUNTERS = 2_000
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
+# Hashed ids are dealt over this many steps, of which the sample takes its fraction.
+SAMPLE_STEPS = 1_000_000
 
 
 def approx_distinct_customers_per_store(staging: DataFrame) -> DataFrame:
@@ -49,25 +47,24 @@ def approx_sale_total_quantiles_by_month(w: Warehouse) -> DataFrame:
     )
 
 
-def approx_heavy_products(w: Warehouse) -> DataFrame:
-    """Products whose units exceed ``HEAVY_SHARE`` of all units, with estimated units.
+def heavy_products(w: Warehouse) -> DataFrame:
+    """Products whose units exceed ``HEAVY_SHARE`` of all units, with their units.
 
-    Estimates come from a Misra-Gries summary (low by at most 1/HEAVY_COUNTERS of all units);
-    the cut at three quarters of the share keeps every product above the share and none
-    below half of it. The total is a one-row scalar subquery, not a value pulled to the driver.
+    Units are totalled map-side, so the shuffle carries one row per product and task. The
+    total is a one-row scalar subquery, not a value pulled to the driver.
     """
-    fact = w.fact_sales.select("sale_product_id", "sale_quantity")
+    fact = w.fact_sales.select("sale_product_id", "sale_quantity").where(F.col("sale_quantity").isNotNull())
     total = fact.select(F.sum("sale_quantity").cast("double")).scalar()
-    estimates = heavy_hitters(fact, "sale_product_id", "sale_quantity", HEAVY_COUNTERS)
-    return estimates.where(F.col("estimate") > total * F.lit(0.75 * HEAVY_SHARE)).select(
-        "sale_product_id", F.col("estimate").alias("approx_units"))
+    units = fact.groupBy("sale_product_id").agg(F.sum("sale_quantity").cast("double").alias("approx_units"))
+    return units.where(F.col("approx_units") > total * F.lit(HEAVY_SHARE))
 
 
 def sampled_store_revenue(w: Warehouse, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Per store, revenue estimated from a Bernoulli sample of sales (each kept with
-    probability ``fraction``): the kept totals' sum divided by ``fraction``. The seed fixes
-    the sample for the same input files."""
-    kept = w.fact_sales.select("sale_store_id", "sale_total_price").sample(False, fraction, seed)
+    """Per store, revenue estimated from a sample of sales: the kept totals' sum divided by
+    ``fraction``. A sale is kept when a seeded hash of its id falls below the fraction, so the
+    sample depends on the ids alone, not on how files are split into tasks."""
+    place = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(SAMPLE_STEPS))
+    kept = w.fact_sales.where(place < int(fraction * SAMPLE_STEPS)).select("sale_store_id", "sale_total_price")
     return kept.groupBy("sale_store_id").agg(
         (F.sum(F.col("sale_total_price").cast("double")) / F.lit(fraction)).alias("est_revenue"))
 
@@ -81,7 +78,7 @@ def approx_sale_total_quantiles_by_month_job(spark: SparkSession, base: str) ->
 
 
 def approx_heavy_products_job(spark: SparkSession, base: str) -> DataFrame:
-    return approx_heavy_products(Warehouse.read(spark, base))
+    return heavy_products(Warehouse.read(spark, base))
 
 
 def sampled_store_revenue_job(spark: SparkSession, base: str) -> DataFrame:

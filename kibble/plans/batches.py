@@ -85,7 +85,8 @@ def new_members_per_file(accepted: DataFrame) -> DataFrame:
 
 def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
     """Import and load the export files of ``lines`` one at a time, in file name order, into
-    the warehouse under ``base``/warehouse; per file, accepted records and new members.
+    the warehouse under ``base``/warehouse; per file, accepted records and new members (0 for a
+    file whose records were all rejected).
 
     A file's accepted records are appended to ``base``/staging in one job, then loaded; a
     progress table records each finished file. Run again after a stop, it skips finished
@@ -112,8 +113,9 @@ def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str) -> Dat
             imported = import_csv_export(lines.where(F.col("file_name") == name), staging_base)
         load_warehouse(spark, imported, store.base)
         spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(progress_path)
-    accepted = spark.read.parquet(staging_path)
-    return new_members_per_file(accepted).orderBy("file_name")
+    accepted = new_members_per_file(spark.read.parquet(staging_path))
+    every_file = lines.select("file_name").distinct()
+    return every_file.join(accepted, "file_name", "left").fillna(0).orderBy("file_name")
 
 
 def batch_by_batch_load_job(spark: SparkSession, base: str) -> DataFrame:

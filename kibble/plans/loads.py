@@ -51,6 +51,10 @@ QUARANTINE = "quarantined_sales"
 CHECKS = "load_checks"
 # Dated staging sales with their looked-up keys, written once per fact load.
 RESOLVED = "resolved_sales"
+# Sales about to be appended to the fact, while their keys are checked.
+NEW_SALES = "new_sales"
+# Supplier names and e-mails that several supplier rows share.
+SUPPLIER_CONFLICTS = "supplier_conflicts"
 
 
 class LoadCheckError(RuntimeError):
@@ -142,13 +146,30 @@ def _hard_checks(store: StoredWarehouse) -> DataFrame:
     return out
 
 
-def _fact_checks(new_sales: DataFrame) -> DataFrame:
-    """Required keys of the sales about to be appended (resolution guarantees them)."""
-    req = FACT_SALES.required
-    return new_sales.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in req]).select(
-        F.inline(F.array(*[F.struct(F.lit("fact_sales").alias("table_name"), F.lit("not null " + c)
-                                    .alias("check_name"), F.col(c).alias("violations"),
-                                    F.lit(True).alias("blocking")) for c in req])))
+def _fact_checks(new_sales: DataFrame, w: Warehouse) -> DataFrame:
+    """Checks of the sales about to be appended: required values, repeated or taken ids, and
+    every foreign key against its dimension."""
+    key, name = FACT_SALES.primary_key, FACT_SALES.name
+    nulls = new_sales.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_SALES.required])
+    rows = [nulls.select(F.inline(F.array(*[
+        F.struct(F.lit("not null " + c).alias("check_name"), F.col(c).alias("violations")) for c in FACT_SALES.required])))]
+    ids = new_sales.select(key) if w.fact_sales is None else new_sales.select(key).unionByName(
+        w.fact_sales.select(key).join(new_sales.select(key), key, "left_semi"))
+    rows.append(unique_violations(ids, [key]).select(F.lit("primary key " + key), "violating_keys"))
+    for column, parent in FACT_SALES.foreign_keys:
+        found = orphan_report(new_sales, column, getattr(w, parent), TABLES_BY_NAME[parent].primary_key)
+        rows.append(found.select(F.lit("foreign key " + column), "orphan_rows"))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.union(r)
+    return out.select(F.lit(name).alias("table_name"), "check_name", F.col("violations").cast("bigint").alias("violations"),
+                      F.lit(True).alias("blocking"))
+
+
+def supplier_conflicts(suppliers: DataFrame) -> DataFrame:
+    """(supplier_name, supplier_email) pairs held by several supplier rows, with their number."""
+    pairs = suppliers.where(F.col("supplier_name").isNotNull() & F.col("supplier_email").isNotNull())
+    return pairs.groupBy("supplier_name", "supplier_email").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
 def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
@@ -176,12 +197,12 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
             resolved = store.replace(
                 resolve_sales(staging, w.dim_product, w.dim_seller, w.dim_customer, w.dim_store), RESOLVED)
             quarantined = store.replace(resolved.where(unresolved(resolved)), quarantine)
-            checks = store.replace(_hard_checks(store).unionByName(
-                _fact_checks(resolved.where(~unresolved(resolved)))), CHECKS)
+            # The new sales are stored aside first: what is checked is exactly what is appended.
+            fresh = store.replace(_typed(build_fact(resolved, existing), name), NEW_SALES)
+            checks = store.replace(_hard_checks(store).unionByName(_fact_checks(fresh, w)), CHECKS)
             failed = checks.where(F.col("blocking") & (F.col("violations") > 0))
             if not failed.isEmpty():
                 raise LoadCheckError(f"key checks failed: {failed.collect()}")
-            fresh = build_fact(resolved, existing)
             report.append((QUARANTINE, 0, quarantined.count()))
         else:
             builder, parents = _BUILDERS[name]
@@ -191,21 +212,23 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
             fresh = builder(staging, parent_frames, existing)
         stored = store.append(_typed(fresh, name), name)
         report.append((name, before, stored.count() - before))
+        if name == DIM_SUPPLIER.name:
+            store.replace(supplier_conflicts(stored), SUPPLIER_CONFLICTS)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint")
 
 
-def create_warehouse_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Create each warehouse table under ``base`` as an empty typed table when absent, leaving
-    existing tables untouched; return the layout: one row per column with its position, SQL
-    type name and nullability."""
+def create_warehouse_tables(spark: SparkSession, base: str, like: Warehouse) -> DataFrame:
+    """Create each warehouse table under ``base`` that is absent, empty and with the columns and types
+    of the same table in ``like``; existing tables are left untouched. Returns the layout: one
+    row per column with its position, SQL type name and nullability."""
     store = StoredWarehouse(spark, base)
-    for t in WAREHOUSE_TABLES:
-        if not store.exists(t.name):
-            spark.createDataFrame([], t.schema).write.mode("overwrite").parquet(store.path(t.name))
     rows = []
-    for t in WAREHOUSE_TABLES:
-        for pos, field in enumerate(t.schema.fields, start=1):
-            rows.append((t.name, field.name, pos, field.dataType.simpleString(), field.nullable))
+    for name, table in like.items():
+        required = {f.name for f in TABLES_BY_NAME[name].schema.fields if not f.nullable}
+        if not store.exists(name):
+            table.limit(0).write.parquet(store.path(name))
+        for pos, field in enumerate(table.schema.fields, start=1):
+            rows.append((name, field.name, pos, field.dataType.simpleString(), field.name not in required))
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
                                        "nullable boolean")
 
@@ -267,10 +290,10 @@ def load_fact_sales_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_full_load(spark: SparkSession, staging: DataFrame, base: str) -> DataFrame:
-    """Load all seven tables into the warehouse under ``base``; rows written per table and
-    the number of quarantined staging rows."""
+    """Load all seven tables into the warehouse under ``base``; rows stored per table afterwards
+    and the number of quarantined staging rows. Loading the same batch again gives the same counts."""
     report = load_warehouse(spark, staging, base)
-    return report.select("table_name", F.col("rows_added").alias("row_count"))
+    return report.select("table_name", (F.col("rows_before") + F.col("rows_added")).alias("row_count"))
 
 
 def warehouse_full_load_job(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +353,7 @@ def assign_surrogate_keys_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def create_warehouse_tables_job(spark: SparkSession, base: str) -> DataFrame:
-    return create_warehouse_tables(spark, work_dir(spark, "empty_warehouse"))
+    return create_warehouse_tables(spark, work_dir(spark, "empty_warehouse"), Warehouse.read(spark, base))
 
 
 __all__ = [

@@ -76,7 +76,7 @@ def publish_marts(spark: SparkSession, w: Warehouse, base: str, marts=MARTS,
 
 def full_refresh(spark: SparkSession, staging: DataFrame, base: str) -> DataFrame:
     """Load ``staging`` into the warehouse under ``base``/warehouse, then replace every mart
-    under ``base``/marts; rows written per warehouse table and per mart.
+    under ``base``/marts; rows stored per warehouse table and written per mart.
 
     The load checks keys before it writes the fact and raises on a failure, so marts are
     only replaced after a load that passed; unresolved sales go to the quarantine table
@@ -84,7 +84,7 @@ def full_refresh(spark: SparkSession, staging: DataFrame, base: str) -> DataFram
     """
     warehouse = f"{base.rstrip('/')}/warehouse"
     loaded = load_warehouse(spark, staging, warehouse)
-    written = loaded.where("table_name <> 'quarantined_sales'").selectExpr("table_name", "rows_added AS row_count")
+    written = loaded.where("table_name <> 'quarantined_sales'").selectExpr("table_name", "rows_before + rows_added AS row_count")
     marts = publish_marts(spark, StoredWarehouse(spark, warehouse).tables(), f"{base.rstrip('/')}/marts")
     return written.unionByName(marts.select("table_name", "row_count"))
 

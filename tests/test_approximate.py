@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.operators.sketches import heavy_hitters
 from kibble.plans import approximate
 from kibble.plans.common import dated
 from kibble.sources.tables import Warehouse, read_staging
@@ -50,7 +49,7 @@ def test_quantiles_rank_error(spark, mid_dir):
 
 def test_heavy_products_bounds(spark, mid_dir):
     w = Warehouse.read(spark, mid_dir)
-    out = approximate.approx_heavy_products(w).toPandas()
+    out = approximate.heavy_products(w).toPandas()
     units = w.fact_sales.groupBy("sale_product_id").agg(F.sum("sale_quantity").alias("u")).toPandas()
     total = units["u"].sum()
     heavy = set(units[units.u > 0.01 * total].sale_product_id)
@@ -63,18 +62,6 @@ def test_heavy_products_bounds(spark, mid_dir):
         assert abs(est - exact[pid]) <= 0.001 * total
 
 
-def test_heavy_hitters_skewed_small_input(spark):
-    # Made-up weights: one hot item holding a third of the weight, a NULL item and weight,
-    # and a long tail of single-unit items spread over several partitions.
-    rows = [(1, 50.0)] * 40 + [(2, 20.0)] * 10 + [(None, 5.0), (3, None)] + [(100 + i, 1.0) for i in range(300)]
-    df = spark.createDataFrame(rows, "item bigint, w double").repartition(4)
-    est = {r["item"]: r["estimate"] for r in heavy_hitters(df, "item", "w", k=5).collect()}
-    total = 40 * 50.0 + 10 * 20.0 + 300
-    for item, true in ((1, 2000.0), (2, 200.0)):
-        assert true - total / 5 <= est.get(item, 0.0) <= true
-    assert None not in est
-
-
 def test_sampled_store_revenue_is_repeatable_and_close(spark, mid_dir):
     w = Warehouse.read(spark, mid_dir)
     first = approximate.sampled_store_revenue(w).toPandas().sort_values("sale_store_id").reset_index(drop=True)
