@@ -167,7 +167,8 @@ def plan_mix(
     fits = inside.withColumn("so_far", F.col("ahead") + so_far).where("so_far <= rest")
     cuts = edge.join(fits.groupBy("pattern").agg(F.max("pick").alias("last"), F.max("so_far").alias("filled")), "pattern", "left")
     cut, filled = F.coalesce("last", F.shiftleft("slice", SLICE_BITS) - 1).alias("cut"), F.coalesce("filled", "ahead")
-    cuts = cut_lineage(cuts.select("pattern", cut, (F.col("rest") - filled).alias("gap")))
+    # as local tables the size of plans is known, so that Spark doesn't deal documents by pattern to join a few rows
+    cuts = spark.createDataFrame(cuts.select("pattern", cut, (F.col("rest") - filled).alias("gap")).toArrow())
     # one document beyond the cut, the one nearest in size, closes the gap that is left
     off = F.abs(F.col("size") - F.col("gap"))
     beyond = sized.join(cuts, "pattern").where((F.col("pick") > F.col("cut")) & (off < F.col("gap")))
@@ -175,7 +176,6 @@ def plan_mix(
     plan = quotas.join(cuts, "pattern", "left").join(extra, "pattern", "left")
     none = F.lit(-1)
     plan = plan.select("pattern", "source_size", "target", "passes", F.coalesce("cut", none).alias("cut"), F.coalesce("extra", none).alias("extra"))
-    # as a local table its size is known, so that Spark doesn't deal documents by pattern to join a few rows
     return sized, spark.createDataFrame(plan.toArrow())
 
 
