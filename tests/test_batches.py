@@ -74,3 +74,13 @@ def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir):
     v = Warehouse.read(spark, f"{part}/warehouse")
     for t in WAREHOUSE_TABLES:
         assert _rows(w.table(t.name)) == _rows(v.table(t.name)), t.name
+
+
+def test_file_without_accepted_records_is_reported(spark, small_dir, scratch_dir):
+    lines = read_table(spark, small_dir, "staging_csv")
+    name = lines.agg({"file_name": "min"}).first()[0]
+    header = lines.where((lines.file_name == name) & (lines.line_no == 1)).first().line
+    # a made-up export whose only record is cut short
+    short = spark.createDataFrame([("short.csv", 1, header), ("short.csv", 2, "1,Ann")], "file_name string, line_no bigint, line string")
+    rows = batch_by_batch_load(spark, short, f"{scratch_dir}/short").collect()
+    assert [tuple(r) for r in rows] == [("short.csv", 0, 0, 0, 0, 0)]
