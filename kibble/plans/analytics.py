@@ -69,11 +69,10 @@ def customer_segments(w: Warehouse) -> DataFrame:
         F.percentile_approx("orders", probs, QUANTILE_ACCURACY).alias("f"),
         F.percentile_approx(F.col("total_spent").cast("double"), probs, QUANTILE_ACCURACY).alias("m"),
     )
-    # Cut points arrive as scalar subqueries, computed once; they are columns before the
+    # All cut points arrive as one scalar subquery; they are columns before the
     # higher-order filter reads them because subqueries may not sit inside lambdas.
-    scored = measured.select(
-        "*", cuts.select("r").scalar().alias("_r"), cuts.select("f").scalar().alias("_f"),
-        cuts.select("m").scalar().alias("_m"),
+    scored = measured.select("*", cuts.select(F.struct("r", "f", "m")).scalar().alias("_cuts")).select(
+        "*", F.col("_cuts.r").alias("_r"), F.col("_cuts.f").alias("_f"), F.col("_cuts.m").alias("_m"),
     ).select(
         *measured.columns,
         _quintile_score(F.col("recency_days"), F.col("_r"), higher_is_better=False).alias("recency_score"),

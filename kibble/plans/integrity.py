@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from kibble.model import TABLES_BY_NAME, WAREHOUSE_TABLES
 from kibble.operators.checks import orphan_report, unique_violations
-from kibble.plans.product_marts import revenue_by_category
-from kibble.plans.store_marts import sales_by_city, sales_by_store_country
-from kibble.plans.supplier_marts import sales_by_supplier_country
-from kibble.plans.time_marts import monthly_revenue
 from kibble.sources.tables import Warehouse
 
 
@@ -95,27 +91,29 @@ WAREHOUSE_KEY_UNIQUENESS_SQL = warehouse_key_uniqueness_sql()
 
 
 def revenue_reconciliation(w: Warehouse) -> DataFrame:
-    """Fact revenue against the sums of the category, city, country, monthly and supplier
+    """Fact revenue against what reaches the category, city, country, monthly and supplier
     country reports; gap is fact revenue minus each check's total.
 
-    Each report is already tiny (one row per group), so summing it is cheap; the fact total
-    is one more aggregate. The six one-row totals are combined without a join.
+    The fact is read once, totalled by product, store and whether it is dated. A report counts
+    a total as often as its dimension holds the key, which is once in a sound warehouse.
     """
-    checks = [
-        ("fact", w.fact_sales.select(F.col("sale_total_price").alias("r"))),
-        ("by_category", revenue_by_category(w).select(F.col("total_revenue").alias("r"))),
-        ("by_store_city", sales_by_city(w).select(F.col("total_sales").alias("r"))),
-        ("by_store_country", sales_by_store_country(w).select(F.col("total_sales").alias("r"))),
-        ("dated", monthly_revenue(w).select(F.col("total_revenue").alias("r"))),
-        ("with_supplier", sales_by_supplier_country(w).select(F.col("total_sales").alias("r"))),
-    ]
-    totals = _union([df.agg(F.sum("r").cast("decimal(20,2)").alias("revenue"))
-                     .select(F.lit(name).alias("check_name"), "revenue") for name, df in checks])
-    fact = w.fact_sales.agg(F.sum("sale_total_price").cast("decimal(20,2)").alias("fact_revenue"))
-    return totals.crossJoin(F.broadcast(fact)).select(
-        "check_name", "revenue",
-        (F.coalesce(F.col("fact_revenue"), F.lit(0)) - F.coalesce(F.col("revenue"), F.lit(0)))
-        .cast("decimal(21,2)").alias("gap"))
+    sales = w.fact_sales.groupBy("sale_product_id", "sale_store_id", F.col("sale_date").isNotNull().alias("dated")) \
+        .agg(F.sum("sale_total_price").alias("r"))
+    suppliers = w.dim_supplier.groupBy("product_supplier_id").agg(F.count(F.lit(1)).alias("n"))
+    products = w.dim_product.select("sale_product_id", "product_supplier_id").join(suppliers, "product_supplier_id", "left") \
+        .groupBy("sale_product_id").agg(F.count(F.lit(1)).alias("in_products"), F.sum("n").alias("in_suppliers"))
+    stores = w.dim_store.groupBy("sale_store_id").agg(F.count(F.lit(1)).alias("in_stores"))
+    found = sales.join(products, "sale_product_id", "left").join(stores, "sale_store_id", "left")
+    r = F.col("r")
+    reached = {
+        "fact": r, "by_category": r * F.col("in_products"), "by_store_city": r * F.col("in_stores"),
+        "by_store_country": r * F.col("in_stores"), "dated": F.when(F.col("dated"), r),
+        "with_supplier": r * F.col("in_suppliers"),
+    }
+    totals = found.agg(*[F.sum(value).cast("decimal(20,2)").alias(name) for name, value in reached.items()])
+    gap = {name: (F.coalesce("fact", F.lit(0)) - F.coalesce(name, F.lit(0))).cast("decimal(21,2)") for name in reached}
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("revenue"), gap[name].alias("gap")) for name in reached])))
 
 
 REVENUE_RECONCILIATION_SQL = """

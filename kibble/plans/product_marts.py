@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kibble.functions.dates import parse_sale_date
 from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, dated, sales_totals, sql_mean
 from kibble.operators.ranking import top_k, top_k_per_group
 from kibble.sources.tables import Warehouse, read_staging
@@ -150,10 +151,6 @@ FROM (SELECT CAST(year(f.sale_date) AS INTEGER) AS year, p.product_category, {RE
 """
 
 
-def top_10_products_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_10_products(Warehouse.read(spark, base))
-
-
 def revenue_by_category_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_by_category(Warehouse.read(spark, base))
 
@@ -178,6 +175,48 @@ def category_revenue_rank_by_year_job(spark: SparkSession, base: str) -> DataFra
     return category_revenue_rank_by_year(Warehouse.read(spark, base))
 
 
+def sales_outside_shelf_life(w: Warehouse) -> DataFrame:
+    """Products sold before their release date or after their expiry date, with those sales.
+
+    A date that is missing or does not parse rules out no sale; a sale on the day itself is
+    fine. Sales are totalled per product and day before they meet the product's dates.
+    """
+    daily = w.fact_sales.where(F.col("sale_date").isNotNull()).groupBy("sale_product_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sale_total_price").alias("revenue"))
+    products = w.dim_product.select(
+        "sale_product_id", "product_name", parse_sale_date("product_release_date").alias("release_date"),
+        parse_sale_date("product_expiry_date").alias("expiry_date"))
+    early = F.coalesce(F.col("sale_date") < F.col("release_date"), F.lit(False))
+    expired = F.coalesce(F.col("sale_date") > F.col("expiry_date"), F.lit(False))
+    return daily.join(products, "sale_product_id").where(early | expired) \
+        .groupBy("sale_product_id", "product_name", "release_date", "expiry_date").agg(
+            F.sum(F.when(early, F.col("n")).otherwise(0)).alias("early_sales"),
+            F.sum(F.when(expired, F.col("n")).otherwise(0)).alias("expired_sales"),
+            F.sum("revenue").cast("decimal(20,2)").alias("revenue_outside"))
+
+
+SALES_OUTSIDE_SHELF_LIFE_SQL = r"""
+WITH p AS (
+  SELECT sale_product_id, product_name,
+         CASE WHEN regexp_full_match(product_release_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(product_release_date, '%m/%d/%Y') AS DATE) END AS release_date,
+         CASE WHEN regexp_full_match(product_expiry_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(product_expiry_date, '%m/%d/%Y') AS DATE) END AS expiry_date
+  FROM dim_product)
+SELECT sale_product_id, product_name, release_date, expiry_date,
+       COUNT(*) FILTER (f.sale_date < release_date) AS early_sales,
+       COUNT(*) FILTER (f.sale_date > expiry_date) AS expired_sales,
+       CAST(SUM(sale_total_price) AS DECIMAL(20,2)) AS revenue_outside
+FROM fact_sales f JOIN p USING (sale_product_id)
+WHERE f.sale_date < release_date OR f.sale_date > expiry_date
+GROUP BY ALL
+"""
+
+
+def sales_outside_shelf_life_job(spark: SparkSession, base: str) -> DataFrame:
+    return sales_outside_shelf_life(Warehouse.read(spark, base))
+
+
 def staging_top_10_products(staging: DataFrame, k: int = 10) -> DataFrame:
     """From raw staging alone: build the warehouse, then its ten best-earning products."""
     from kibble.plans.warehouse import build_warehouse

@@ -13,64 +13,143 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kibble.plans import customer_marts, product_marts, quality_marts, store_marts, supplier_marts, time_marts
-from kibble.plans.loads import StoredWarehouse, load_warehouse
-from kibble.sources.tables import Warehouse, read_staging, work_dir, write_sorted
+from kibble.plans.batches import copy_warehouse
+from kibble.plans.loads import NEW_SALES, StoredWarehouse, load_warehouse
+from kibble.sources.tables import Warehouse, ensure_checkpoint_dir, read_staging, work_dir, write_sorted
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A published report: its table name, how it is computed and its storage sort key."""
+    """A published report: its table name, how it is computed, its storage sort key and its
+    declared columns as "name type" pairs. Without declared columns it is stored as computed."""
 
     name: str
     build: Callable[[Warehouse], DataFrame]
     sort_key: tuple[str, ...]
+    declared: tuple[str, ...] = ()
 
+    def columns(self) -> list[tuple[str, str]]:
+        return [tuple(column.split(" ", 1)) for column in self.declared]
 
-# The report marts a refresh publishes, in publishing order, with their storage sort keys.
+
+# Money and means, and the types that several marts share.
+MONEY = "decimal(15,2)"
+RATING = "decimal(3,1)"
+# Columns that a report computes under another name than its mart declares.
+COMPUTED_NAMES = {("top_10_products", "total_quantity"): "total_quantity_sold"}
+
+# The report marts a refresh publishes, in publishing order.
 MARTS = (
-    Mart("top_10_products", product_marts.top_10_products, ("total_revenue",)),
-    Mart("revenue_by_category", product_marts.revenue_by_category, ("total_revenue",)),
-    Mart("product_reviews", product_marts.product_reviews, ("avg_rating",)),
-    Mart("top_10_customers", customer_marts.top_10_customers, ("total_spent",)),
-    Mart("customers_by_country", customer_marts.customers_by_country, ("country_name",)),
-    Mart("avg_check_per_customer", customer_marts.avg_check_per_customer, ("avg_check",)),
-    Mart("monthly_revenue_orders", time_marts.monthly_revenue_orders, ("year", "month")),
+    Mart("top_10_products", product_marts.top_10_products, ("total_revenue",),
+         ("product_name string", "product_price decimal(10,2)", "total_quantity bigint", f"total_revenue {MONEY}")),
+    Mart("revenue_by_category", product_marts.revenue_by_category, ("total_revenue",),
+         ("category_name string", f"total_revenue {MONEY}")),
+    Mart("product_reviews", product_marts.product_reviews, ("avg_rating",),
+         ("product_name string", f"avg_rating {RATING}", "total_reviews bigint")),
+    Mart("top_10_customers", customer_marts.top_10_customers, ("total_spent",),
+         ("customer_email string", "customer_name string", f"total_spent {MONEY}")),
+    Mart("customers_by_country", customer_marts.customers_by_country, ("country_name",),
+         ("country_name string", "customer_count bigint")),
+    Mart("avg_check_per_customer", customer_marts.avg_check_per_customer, ("avg_check",),
+         ("customer_email string", "customer_name string", f"avg_check {MONEY}")),
+    Mart("monthly_revenue_orders", time_marts.monthly_revenue_orders, ("year", "month"),
+         ("year int", "month int", f"total_revenue {MONEY}", "total_orders bigint", f"avg_order_value {MONEY}")),
     Mart("monthly_revenue_trend", time_marts.monthly_revenue_trend, ("year", "month")),
-    Mart("monthly_avg_order_value", time_marts.monthly_avg_order_value, ("year", "month")),
-    Mart("top_stores_by_revenue", store_marts.top_stores_by_revenue, ("total_revenue",)),
-    Mart("sales_by_city", store_marts.sales_by_city, ("city",)),
-    Mart("sales_by_store_country", store_marts.sales_by_store_country, ("country",)),
-    Mart("store_check_orders", store_marts.store_check_orders, ("store_name",)),
-    Mart("top_suppliers_by_revenue", supplier_marts.top_suppliers_by_revenue, ("total_revenue",)),
-    Mart("avg_price_by_supplier", supplier_marts.avg_price_by_supplier, ("supplier_name",)),
-    Mart("sales_by_supplier_country", supplier_marts.sales_by_supplier_country, ("country",)),
-    Mart("highest_rated_products", quality_marts.highest_rated_products, ("product_rating",)),
-    Mart("lowest_rated_products", quality_marts.lowest_rated_products, ("product_rating",)),
-    Mart("rating_sales_correlation", quality_marts.rating_sales_correlation, ("correlation_value",)),
-    Mart("most_reviewed_products", quality_marts.most_reviewed_products, ("product_reviews",)),
-    Mart("yearly_revenue_trend", time_marts.yearly_revenue_trend, ("year",)),
+    Mart("monthly_avg_order_value", time_marts.monthly_avg_order_value, ("year", "month"),
+         ("year int", "month int", f"avg_order_value {MONEY}")),
+    Mart("top_stores_by_revenue", store_marts.top_stores_by_revenue, ("total_revenue",),
+         ("store_name string", f"total_revenue {MONEY}")),
+    Mart("sales_by_city", store_marts.sales_by_city, ("city",),
+         ("city string", f"total_sales {MONEY}", "total_quantity bigint")),
+    Mart("sales_by_store_country", store_marts.sales_by_store_country, ("country",),
+         ("country string", f"total_sales {MONEY}", "total_quantity bigint")),
+    Mart("store_check_orders", store_marts.store_check_orders, ("store_name",),
+         ("store_name string", f"avg_check_amount {MONEY}", "total_orders bigint")),
+    Mart("top_suppliers_by_revenue", supplier_marts.top_suppliers_by_revenue, ("total_revenue",),
+         ("supplier_name string", f"total_revenue {MONEY}")),
+    Mart("avg_price_by_supplier", supplier_marts.avg_price_by_supplier, ("supplier_name",),
+         ("supplier_name string", f"avg_product_price {MONEY}")),
+    Mart("sales_by_supplier_country", supplier_marts.sales_by_supplier_country, ("country",),
+         ("country string", f"total_sales {MONEY}", "total_quantity bigint")),
+    Mart("highest_rated_products", quality_marts.highest_rated_products, ("product_rating",),
+         ("product_name string", f"product_rating {RATING}")),
+    Mart("lowest_rated_products", quality_marts.lowest_rated_products, ("product_rating",),
+         ("product_name string", f"product_rating {RATING}")),
+    Mart("rating_sales_correlation", quality_marts.rating_sales_correlation, ("correlation_value",),
+         ("correlation_value double",)),
+    Mart("most_reviewed_products", quality_marts.most_reviewed_products, ("product_reviews",),
+         ("product_name string", "product_reviews bigint", f"product_rating {RATING}")),
+    Mart("yearly_revenue_trend", time_marts.yearly_revenue_trend, ("year",),
+         ("year int", f"total_revenue {MONEY}", f"revenue_change_percent {MONEY}")),
 )
 
 PUBLISH_THREADS = 4
 
 
-def publish_mart(spark: SparkSession, mart: Mart, w: Warehouse, base: str) -> tuple[str, int, str]:
-    """Compute ``mart`` over ``w`` and replace its table under ``base``, sorted on its key;
-    return (name, rows written, sort key)."""
+def _computed(mart: Mart, column: str) -> Column:
+    return F.col(COMPUTED_NAMES.get((mart.name, column), column))
+
+
+def as_declared(mart: Mart, report: DataFrame) -> DataFrame:
+    """``report`` with the declared columns and types of ``mart``. Decimals are rounded half up to
+    the declared scale; a value too large for its column fails the job instead of being lost."""
+    if not mart.declared:
+        return report
+    out = []
+    for name, kind in mart.columns():
+        value = _computed(mart, name)
+        stored = value.try_cast(kind)
+        message = F.concat(F.lit(f"{mart.name}.{name} cannot hold "), value.cast("string"))
+        out.append(F.when(value.isNotNull() & stored.isNull(), F.raise_error(message)).otherwise(stored).alias(name))
+    return report.select(*out)
+
+
+def publish_mart(spark: SparkSession, mart: Mart, report: DataFrame, base: str) -> tuple[str, int, str]:
+    """Replace the table of ``mart`` under ``base`` with ``report``, typed as declared and sorted on
+    its key; return (name, rows written, sort key)."""
     path = f"{base.rstrip('/')}/{mart.name}"
-    write_sorted(mart.build(w), path, list(mart.sort_key))
+    write_sorted(as_declared(mart, report), path, list(mart.sort_key))
     return mart.name, spark.read.parquet(path).count(), ", ".join(mart.sort_key)
 
 
+def refresh_top_10_products(spark: SparkSession, w: Warehouse, base: str) -> DataFrame:
+    """Compute the best-selling products once, replace their mart under ``base`` and return them."""
+    ensure_checkpoint_dir(spark)
+    report = product_marts.top_10_products(w).checkpoint()
+    publish_mart(spark, next(m for m in MARTS if m.name == "top_10_products"), report, base)
+    return report
+
+
+def mart_layout_check(w: Warehouse) -> DataFrame:
+    """Every declared mart column with its type, the mart's rows, how many are NULL there and how
+    many hold a value too large for the type. Each mart is computed once, in one aggregate."""
+    out = None
+    for mart in MARTS:
+        if not mart.declared:
+            continue
+        checks = []
+        for at, (name, kind) in enumerate(mart.columns(), start=1):
+            value = _computed(mart, name)
+            checks.append(F.struct(
+                F.lit(mart.name).alias("mart_name"), F.lit(name).alias("column_name"), F.lit(at).alias("position"),
+                F.lit(kind).alias("data_type"), F.count(F.lit(1)).alias("row_count"),
+                F.count_if(value.isNull()).alias("null_rows"),
+                F.count_if(value.isNotNull() & value.try_cast(kind).isNull()).alias("overflow_rows")))
+        found = mart.build(w).agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def publish_marts(spark: SparkSession, w: Warehouse, base: str, marts=MARTS,
                   threads: int = PUBLISH_THREADS) -> DataFrame:
     """Publish every mart of ``marts`` under ``base``; one row per mart with the rows written
     and its sort key. The row counts read the Parquet footers of the written files."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        rows = list(pool.map(lambda m: publish_mart(spark, m, w, base), marts))
+        rows = list(pool.map(lambda m: publish_mart(spark, m, m.build(w), base), marts))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, sort_key string")
 
 
@@ -96,3 +175,43 @@ def full_refresh_job(spark: SparkSession, base: str) -> DataFrame:
 def publish_typed_marts_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish every mart over the warehouse stored in ``base`` into a fresh folder."""
     return publish_marts(spark, Warehouse.read(spark, base), work_dir(spark, "marts"))
+
+
+def top_10_products_job(spark: SparkSession, base: str) -> DataFrame:
+    """The best-selling products of the warehouse in ``base``; their mart is replaced as well."""
+    return refresh_top_10_products(spark, Warehouse.read(spark, base), work_dir(spark, "marts"))
+
+
+def mart_layout_check_job(spark: SparkSession, base: str) -> DataFrame:
+    return mart_layout_check(Warehouse.read(spark, base))
+
+
+def refresh_marts_after_batch(spark: SparkSession, staging: DataFrame, warehouse: str, marts: str) -> DataFrame:
+    """Load a staging batch into the warehouse under ``warehouse``, replace every mart under
+    ``marts``, and report the months the batch restated.
+
+    One row per calendar month that gained sales (undated ones form a row with NULLs): the
+    sales added, and the month's revenue before and after. The load raises on a failed key
+    check, so marts change only after a load that passed.
+    """
+    load_warehouse(spark, staging, warehouse)
+    store = StoredWarehouse(spark, warehouse)
+    publish_marts(spark, store.tables(), marts)
+    month = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
+    revenue = F.sum("sale_total_price")
+    gained = store.read(NEW_SALES).groupBy(*month).agg(F.count(F.lit(1)).alias("sales_added"))
+    # The stored fact holds the new sales too; those that are not new make up the revenue before.
+    after = store.read("fact_sales").join(store.read(NEW_SALES).select("id", F.lit(True).alias("is_new")), "id", "left")
+    after = after.groupBy(*month).agg(
+        F.sum(F.when(F.col("is_new").isNull(), F.col("sale_total_price"))).alias("revenue_before"), revenue.alias("revenue_after"))
+    same = gained["year"].eqNullSafe(after["year"]) & gained["month"].eqNullSafe(after["month"])
+    return gained.join(after, same).select(
+        gained["year"], gained["month"], "sales_added",
+        *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("revenue_before", "revenue_after")])
+
+
+def refresh_marts_after_batch_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the staging batch of ``base`` into a copy of its warehouse and refresh the marts there."""
+    target = work_dir(spark, "after_batch")
+    copy_warehouse(Warehouse.read(spark, base), f"{target}/warehouse")
+    return refresh_marts_after_batch(spark, read_staging(spark, base), f"{target}/warehouse", f"{target}/marts")

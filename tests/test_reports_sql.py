@@ -6,11 +6,13 @@ import os
 
 import pytest
 
+from kibble.plans import customer_history
 from kibble.plans import customer_marts
 from kibble.plans import integrity
 from kibble.plans import loads
 from kibble.plans import product_marts
 from kibble.plans import quality_marts
+from kibble.plans import refresh
 from kibble.plans import staging_profiles
 from kibble.plans import store_marts
 from kibble.plans import supplier_marts
@@ -19,6 +21,10 @@ from kibble.plans import time_marts
 from tests.oracle import duck, differences
 
 CASES = [
+    (customer_history.customer_address_history_job, customer_history.CUSTOMER_ADDRESS_HISTORY_SQL),
+    (customer_history.customer_email_spellings_job, customer_history.CUSTOMER_EMAIL_SPELLINGS_SQL),
+    (customer_history.customer_retention_cohorts_job, customer_history.CUSTOMER_RETENTION_COHORTS_SQL),
+    (product_marts.sales_outside_shelf_life_job, product_marts.SALES_OUTSIDE_SHELF_LIFE_SQL),
     (customer_marts.top_10_customers_job, customer_marts.TOP_10_CUSTOMERS_SQL),
     (customer_marts.customers_by_country_job, customer_marts.CUSTOMERS_BY_COUNTRY_SQL),
     (customer_marts.avg_check_per_customer_job, customer_marts.AVG_CHECK_PER_CUSTOMER_SQL),
@@ -32,7 +38,7 @@ CASES = [
     (integrity.warehouse_key_uniqueness_job, integrity.WAREHOUSE_KEY_UNIQUENESS_SQL),
     (integrity.revenue_reconciliation_job, integrity.REVENUE_RECONCILIATION_SQL),
     (loads.create_warehouse_tables_job, loads.CREATE_WAREHOUSE_TABLES_SQL),
-    (product_marts.top_10_products_job, product_marts.TOP_10_PRODUCTS_SQL),
+    (refresh.top_10_products_job, product_marts.TOP_10_PRODUCTS_SQL),
     (product_marts.revenue_by_category_job, product_marts.REVENUE_BY_CATEGORY_SQL),
     (product_marts.product_reviews_job, product_marts.PRODUCT_REVIEWS_SQL),
     (product_marts.top_product_per_category_job, product_marts.TOP_PRODUCT_PER_CATEGORY_SQL),
