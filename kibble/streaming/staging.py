@@ -139,21 +139,24 @@ def stream_deduplicate_staging(spark: SparkSession, source: str, base: str) -> D
     return read_log(spark, base, "distinct_staging", STAGING_SCHEMA).drop("batch_id")
 
 
-WINDOW_SCHEMA = ("store_email string, window_start timestamp, window_end timestamp, "
-                 "revenue decimal(20,2), sales bigint")
+WINDOW_SCHEMA = "store_email string, sale_day date, revenue decimal(20,2), sales bigint"
+DAY_SECONDS = 86_400
 
 
 def store_daily_windows(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Revenue and sales per store e-mail and sale day, in tumbling one-day event-time
     windows. A window is emitted once, when the watermark (latest sale day seen minus
-    ``lateness``) passes its end; rows older than the watermark are dropped."""
+    ``lateness``) passes its end; rows older than the watermark are dropped.
+
+    A sale day has no time of day. It is placed at midnight UTC, where one-day windows begin,
+    so the days are right whatever the session's time zone."""
     events = stream.select("store_email", "sale_total_price",
-                           F.to_timestamp(parse_sale_date("sale_date")).alias("sale_time")) \
+                           F.timestamp_seconds(F.unix_date(parse_sale_date("sale_date")).cast("bigint") * DAY_SECONDS).alias("sale_time")) \
         .where("sale_time IS NOT NULL")
     return events.withWatermark("sale_time", lateness) \
         .groupBy("store_email", F.window("sale_time", "1 day")) \
         .agg(F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("sales")) \
-        .select("store_email", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        .select("store_email", F.date_from_unix_date((F.unix_seconds("window.start") / DAY_SECONDS).cast("int")).alias("sale_day"),
                 "revenue", "sales")
 
 

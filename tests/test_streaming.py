@@ -65,22 +65,29 @@ def test_deduplicate_across_batches_and_restart(spark, small_dir, scratch_dir):
 
 
 def test_store_windows_drop_late_rows(spark, scratch_dir):
-    # Made-up sales: two on-time days, then a sale far behind the watermark.
+    # Made-up sales, one file and so one batch each: three on-time days, then a sale far behind the
+    # watermark. A watermark drops late rows from the second batch after the one that raised it.
     cols = STAGING_SCHEMA
     source = f"{scratch_dir}/in"
 
     def sale(date, total):
         values = {f.name: None for f in cols.fields}
         values.update(store_email="a@x.test", store_name="A", sale_date=date, sale_total_price=total)
-        return spark.createDataFrame([tuple(values[f.name] for f in cols.fields)], cols)
+        return spark.createDataFrame([tuple(values[f.name] for f in cols.fields)], cols).coalesce(1)
 
     sale("1/1/2021", Decimal("1.00")).write.mode("append").parquet(source)
     sale("3/1/2021", Decimal("2.00")).write.mode("append").parquet(source)
+    sale("3/2/2021", Decimal("16.00")).write.mode("append").parquet(source)
     sale("1/2/2021", Decimal("4.00")).write.mode("append").parquet(source)
     sale("6/1/2021", Decimal("8.00")).write.mode("append").parquet(source)
-    rows = staging.stream_store_daily_revenue_windows(spark, source, f"{scratch_dir}/out").collect()
-    by_day = {str(r["window_start"].date()): r["revenue"] for r in rows}
-    assert by_day == {"2021-01-01": Decimal("1.00"), "2021-03-01": Decimal("2.00")}
+    for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            rows = staging.stream_store_daily_revenue_windows(spark, source, f"{scratch_dir}/{zone}").collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        by_day = {str(r["sale_day"]): r["revenue"] for r in rows}
+        assert by_day == {"2021-01-01": Decimal("1.00"), "2021-03-01": Decimal("2.00"), "2021-03-02": Decimal("16.00")}, zone
 
 
 def test_csv_ingest_matches_batch_import_and_restarts(spark, scratch_dir):
