@@ -260,7 +260,8 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, html string"
-    return manifest.repartition("file").mapInArrow(run, schema)
+    # The number of tasks is fixed: left open, Spark would merge the manifest's few bytes into one task.
+    return manifest.repartitionByRange(max(1, manifest.count()), "file").mapInArrow(run, schema)
 
 
 def page_archive_job(spark: SparkSession, base: str) -> DataFrame:
