@@ -43,9 +43,10 @@ from kibble.plans.warehouse import (
     build_suppliers,
     dated_sales,
     resolve_sales,
+    sales_with_failed_lookups,
     unresolved,
 )
-from kibble.sources.tables import Warehouse, path_exists, read_staging, work_dir
+from kibble.sources.tables import Warehouse, path_exists, read_staging, work_dir, write_sorted
 
 QUARANTINE = "quarantined_sales"
 CHECKS = "load_checks"
@@ -153,8 +154,12 @@ def _fact_checks(new_sales: DataFrame, w: Warehouse) -> DataFrame:
     nulls = new_sales.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_SALES.required])
     rows = [nulls.select(F.inline(F.array(*[
         F.struct(F.lit("not null " + c).alias("check_name"), F.col(c).alias("violations")) for c in FACT_SALES.required])))]
-    ids = new_sales.select(key) if w.fact_sales is None else new_sales.select(key).unionByName(
-        w.fact_sales.select(key).join(new_sales.select(key), key, "left_semi"))
+    ids = new_sales.select(key)
+    lowest = ids.agg(F.min(key)).first()[0]
+    if w.fact_sales is not None and lowest is not None:
+        # Only stored ids from the lowest new one on can be taken again; the scan skips the others.
+        taken = w.fact_sales.where(F.col(key) >= lowest).select(key)
+        ids = ids.unionByName(taken.join(ids, key, "left_semi"))
     rows.append(unique_violations(ids, [key]).select(F.lit("primary key " + key), "violating_keys"))
     for column, parent in FACT_SALES.foreign_keys:
         found = orphan_report(new_sales, column, getattr(w, parent), TABLES_BY_NAME[parent].primary_key)
@@ -204,16 +209,18 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
             if not failed.isEmpty():
                 raise LoadCheckError(f"key checks failed: {failed.collect()}")
             report.append((QUARANTINE, 0, quarantined.count()))
+            # Stored by day, so that later loads and reports on some days skip the files of others.
+            write_sorted(_typed(fresh, name), store.path(name), ["sale_date", "id"], "append")
+            report.append((name, before, store.read(name).count() - before))
         else:
             builder, parents = _BUILDERS[name]
             parent_frames = [store.read(p) for p in parents]
             if any(p is None for p in parent_frames):
                 raise LoadCheckError(f"{name} needs its parent tables {parents} stored first")
-            fresh = builder(staging, parent_frames, existing)
-        stored = store.append(_typed(fresh, name), name)
-        report.append((name, before, stored.count() - before))
-        if name == DIM_SUPPLIER.name:
-            store.replace(supplier_conflicts(stored), SUPPLIER_CONFLICTS)
+            stored = store.append(_typed(builder(staging, parent_frames, existing), name), name)
+            report.append((name, before, stored.count() - before))
+            if name == DIM_SUPPLIER.name:
+                store.replace(supplier_conflicts(stored), SUPPLIER_CONFLICTS)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint")
 
 
@@ -307,32 +314,63 @@ def warehouse_full_load_job(spark: SparkSession, base: str) -> DataFrame:
 def unresolved_sale_dimensions(staging: DataFrame) -> DataFrame:
     """Dated staging sales whose product, seller, customer or store lookup fails, grouped by
     the lookup columns shown and the four failure flags, with the staging rows per group."""
-    from kibble.plans.warehouse import build_warehouse
-
-    b = build_warehouse(staging)
-    return b.quarantined.groupBy(
+    sales = sales_with_failed_lookups(staging)
+    return sales.where(unresolved(sales)).groupBy(
         "customer_email", "seller_email", "store_name", "store_email", "product_name", "product_color",
         "no_product", "no_seller", "no_customer", "no_store",
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+_STORE_NAMES_SQL = """
+WITH store_names AS (
+    SELECT store_email, MIN(store_name) AS kept_name FROM mock_data
+    WHERE store_name IS NOT NULL AND store_email IS NOT NULL GROUP BY store_email
+), sales AS (
+    SELECT m.*, product_name IS NULL OR product_price IS NULL OR product_color IS NULL OR product_size IS NULL
+                OR product_brand IS NULL OR product_material IS NULL AS no_product,
+           seller_email IS NULL AS no_seller, customer_email IS NULL AS no_customer,
+           COALESCE(store_name <> kept_name, TRUE) AS no_store,
+           CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END AS day
+    FROM mock_data m LEFT JOIN store_names USING (store_email) WHERE sale_date IS NOT NULL
+)
+"""
+
+UNRESOLVED_SALE_DIMENSIONS_SQL = _STORE_NAMES_SQL + """
+SELECT customer_email, seller_email, store_name, store_email, product_name, product_color,
+       no_product, no_seller, no_customer, no_store, COUNT(*) AS rows
+FROM sales WHERE no_product OR no_seller OR no_customer OR no_store GROUP BY ALL
+"""
+
+
 def load_row_funnel(staging: DataFrame) -> DataFrame:
     """Row counts through the fact load: all staging rows, with date text, with a parsed
-    date, resolved, and loaded (distinct sales). One aggregate pass for the first four."""
-    from kibble.plans.warehouse import build_warehouse
-
-    b = build_warehouse(staging)
+    date, resolved, and loaded (distinct sales, counted by what their keys stand for)."""
+    sales = sales_with_failed_lookups(staging)
     total = staging.agg(F.count(F.lit(1)).alias("n")).select(F.lit("staging").alias("stage"), "n")
-    dated = b.resolved.agg(
+    dated = sales.agg(
         F.count(F.lit(1)).alias("with_date_text"),
         F.count("sale_date").alias("parsed_date"),
-        F.count_if(~unresolved(b.resolved)).alias("resolved"),
+        F.count_if(~unresolved(sales)).alias("resolved"),
     ).select(F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("n"))
                                 for s in ("with_date_text", "parsed_date", "resolved")])))
-    loaded = b.fact_sales.agg(F.count(F.lit(1)).alias("n")).select(F.lit("loaded").alias("stage"), "n")
+    distinct = sales.where(~unresolved(sales)).distinct()
+    loaded = distinct.agg(F.count(F.lit(1)).alias("n")).select(F.lit("loaded").alias("stage"), "n")
     return total.unionByName(dated).unionByName(loaded).select("stage", F.col("n").cast("bigint").alias("row_count"))
 
 
+LOAD_ROW_FUNNEL_SQL = _STORE_NAMES_SQL + """
+, resolved AS (SELECT * FROM sales WHERE NOT (no_product OR no_seller OR no_customer OR no_store))
+SELECT 'staging' AS stage, COUNT(*) AS row_count FROM mock_data
+UNION ALL SELECT 'with_date_text', COUNT(*) FROM sales
+UNION ALL SELECT 'parsed_date', COUNT(day) FROM sales
+UNION ALL SELECT 'resolved', COUNT(*) FROM resolved
+UNION ALL SELECT 'loaded', COUNT(*) FROM (
+    SELECT DISTINCT product_name, product_price, product_color, product_size, product_brand, product_material,
+           seller_email, customer_email, store_email, sale_quantity, sale_total_price, day FROM resolved)
+"""
+
+
 def assign_surrogate_keys(staging: DataFrame) -> DataFrame:
     """Every distinct non-NULL customer e-mail with a dense key 1..n, the same for the same
     input whatever its partitioning."""

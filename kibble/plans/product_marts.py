@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kibble.functions.dates import parse_sale_date
 from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, dated, sales_totals, sql_mean
 from kibble.operators.ranking import top_k, top_k_per_group
-from kibble.sources.tables import Warehouse, read_staging
+from kibble.plans.loads import StoredWarehouse, load_warehouse
+from kibble.sources.tables import Warehouse, read_staging, work_dir
 
 
 def top_10_products(w: Warehouse, k: int = 10) -> DataFrame:
@@ -217,15 +218,11 @@ def sales_outside_shelf_life_job(spark: SparkSession, base: str) -> DataFrame:
     return sales_outside_shelf_life(Warehouse.read(spark, base))
 
 
-def staging_top_10_products(staging: DataFrame, k: int = 10) -> DataFrame:
-    """From raw staging alone: build the warehouse, then its ten best-earning products."""
-    from kibble.plans.warehouse import build_warehouse
-
-    b = build_warehouse(staging)
-    w = Warehouse(b.dim_customer_pet, b.dim_customer, b.dim_seller, b.dim_supplier, b.dim_product,
-                  b.dim_store, b.fact_sales)
-    return top_10_products(w, k)
+def staging_top_10_products(spark: SparkSession, staging: DataFrame, base: str, k: int = 10) -> DataFrame:
+    """From raw staging alone: load the warehouse under ``base``, then its ten best-earning products."""
+    load_warehouse(spark, staging, base)
+    return top_10_products(StoredWarehouse(spark, base).tables(), k)
 
 
 def staging_top_10_products_job(spark: SparkSession, base: str) -> DataFrame:
-    return staging_top_10_products(read_staging(spark, base))
+    return staging_top_10_products(spark, read_staging(spark, base), work_dir(spark, "staging_top_10_products"))

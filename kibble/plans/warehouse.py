@@ -12,8 +12,6 @@ into empty tables, so loads repeat and resume safely.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,49 +219,46 @@ def unresolved(resolved: DataFrame) -> Column:
     return F.col("no_product") | F.col("no_seller") | F.col("no_customer") | F.col("no_store")
 
 
+def sales_with_failed_lookups(staging: DataFrame) -> DataFrame:
+    """Dated staging sales and, as in ``resolve_sales``, which of their lookups fail in a first load of ``staging``.
+
+    A sale's own row makes its product, seller and customer a member, so those lookups fail exactly
+    when a part of the identity is NULL. A store e-mail keeps only its first store name, so sales under its
+    other names fail too. Nothing but those names has to be looked up.
+    """
+    named = staging.where(F.col("store_name").isNotNull() & F.col("store_email").isNotNull())
+    kept = named.groupBy("store_email").agg(F.min("store_name").alias("_kept_name"))
+    no_product = F.lit(False)
+    for c in PRODUCT_KEY:
+        no_product = no_product | F.col(c).isNull()
+    return dated_sales(staging).join(kept, "store_email", "left").select(
+        *SALE_LOOKUP_COLUMNS, "sale_quantity", "sale_total_price", "sale_date",
+        no_product.alias("no_product"),
+        F.col("seller_email").isNull().alias("no_seller"),
+        F.col("customer_email").isNull().alias("no_customer"),
+        F.coalesce(F.col("store_name") != F.col("_kept_name"), F.lit(True)).alias("no_store"),
+    )
+
+
 def distinct_sales(resolved: DataFrame) -> DataFrame:
     """Resolved sales, one row per distinct seven sale values (NULL equal to NULL)."""
     return resolved.where(~unresolved(resolved)).select(*SALE_VALUES).distinct()
 
 
+def sales_of_same_days(existing: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Existing sales that could equal a resolved one: undated, or within its range of sale dates.
+
+    The range is read first and becomes a plain filter, so that the Parquet scan skips the files and
+    row groups of other days. A small batch is then compared with its own days, not with the whole fact."""
+    first, last = resolved.agg(F.min("sale_date"), F.max("sale_date")).first()
+    day = F.col("sale_date")
+    return existing.where(day.isNull() if first is None else day.isNull() | day.between(first, last))
+
+
 def build_fact(resolved: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New fact rows with ids: distinct resolved sales whose seven values match no existing row."""
-    fresh = new_members(distinct_sales(resolved), existing, SALE_VALUES)
+    known = None if existing is None else sales_of_same_days(existing, resolved)
+    fresh = new_members(distinct_sales(resolved), known, SALE_VALUES)
     keyed = assign_dense_keys(fresh, SALE_VALUES, "id", next_key_offset(existing, "id"),
                               buckets=FACT_KEY_BUCKETS)
     return keyed.select(*FACT_SALES.column_names)
-
-
-# ---------------------------------------------------------------------------------------------
-# One-shot build, as DataFrames
-# ---------------------------------------------------------------------------------------------
-
-@dataclass
-class Build:
-    """A warehouse built from staging, plus the resolved sales it came from."""
-
-    dim_customer_pet: DataFrame
-    dim_customer: DataFrame
-    dim_seller: DataFrame
-    dim_supplier: DataFrame
-    dim_product: DataFrame
-    dim_store: DataFrame
-    fact_sales: DataFrame
-    resolved: DataFrame
-
-    @property
-    def quarantined(self) -> DataFrame:
-        """Dated staging sales set aside because a dimension key is unresolved."""
-        return self.resolved.where(unresolved(self.resolved))
-
-
-def build_warehouse(staging: DataFrame) -> Build:
-    """All seven tables from one staging batch, lazily (no existing warehouse)."""
-    pets = build_pets(staging)
-    customers = build_customers(staging, pets)
-    sellers = build_sellers(staging)
-    suppliers = build_suppliers(staging)
-    products = build_products(staging, suppliers)
-    stores = build_stores(staging)
-    resolved = resolve_sales(staging, products, sellers, customers, stores)
-    return Build(pets, customers, sellers, suppliers, products, stores, build_fact(resolved), resolved)

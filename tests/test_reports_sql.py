@@ -38,6 +38,8 @@ CASES = [
     (integrity.warehouse_key_uniqueness_job, integrity.WAREHOUSE_KEY_UNIQUENESS_SQL),
     (integrity.revenue_reconciliation_job, integrity.REVENUE_RECONCILIATION_SQL),
     (loads.create_warehouse_tables_job, loads.CREATE_WAREHOUSE_TABLES_SQL),
+    (loads.load_row_funnel_job, loads.LOAD_ROW_FUNNEL_SQL),
+    (loads.unresolved_sale_dimensions_job, loads.UNRESOLVED_SALE_DIMENSIONS_SQL),
     (refresh.top_10_products_job, product_marts.TOP_10_PRODUCTS_SQL),
     (product_marts.revenue_by_category_job, product_marts.REVENUE_BY_CATEGORY_SQL),
     (product_marts.product_reviews_job, product_marts.PRODUCT_REVIEWS_SQL),
