@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.model import PRODUCT_KEY
-from kibble.plans.imports import import_csv_export
-from kibble.plans.loads import QUARANTINE, StoredWarehouse, load_warehouse
-from kibble.sources.tables import Warehouse, read_staging, read_table, work_dir
+from kibble.plans.imports import PARTITION, export_partition, import_csv_export, staged_rows
+from kibble.plans.loads import QUARANTINE, load_warehouse
+from kibble.sources.tables import Warehouse, path_exists, read_staging, read_table, work_dir
 
 PROGRESS = "load_progress"
 
@@ -84,38 +84,30 @@ def new_members_per_file(accepted: DataFrame) -> DataFrame:
 
 
 def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    """Import and load the export files of ``lines`` one at a time, in file name order, into
-    the warehouse under ``base``/warehouse; per file, accepted records and new members (0 for a
-    file whose records were all rejected).
-
-    A file's accepted records are appended to ``base``/staging in one job, then loaded; a
-    progress table records each finished file. Run again after a stop, it skips finished
-    files, reuses a file whose import committed but whose load did not, and goes on from
-    the first unfinished file. Only the list of file names reaches the driver.
+    """Load the export files of ``lines`` one at a time, in file name order, into the warehouse
+    under ``base``/warehouse; per file, accepted records and new members (0 for a file whose
+    records were all rejected).
+
+    The files are first parsed together into ``base``/staging, which has a partition per file; each
+    load then reads its own partition. A progress table records each finished file. Run again after a
+    stop, it goes on from the first unfinished file: unfinished files are imported again, which replaces
+    what the stopped run stored of them. Only the list of file names reaches the driver.
     """
-    store = StoredWarehouse(spark, f"{base.rstrip('/')}/warehouse")
-    staging_base = f"{base.rstrip('/')}/staging"
-    progress_path = f"{base.rstrip('/')}/{PROGRESS}"
-    staging_path = f"{staging_base}/mock_data"
-    done = set()
-    if StoredWarehouse(spark, base).exists(PROGRESS):
-        done = {r[0] for r in spark.read.parquet(progress_path).select("file_name").collect()}
-    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in files:
-        if name in done:
-            continue
-        imported = None
-        if StoredWarehouse(spark, staging_base).exists("mock_data"):
-            previous = spark.read.parquet(staging_path).where(F.col("source_file") == name)
-            if not previous.isEmpty():
-                imported = previous.drop("import_batch")
-        if imported is None:
-            imported = import_csv_export(lines.where(F.col("file_name") == name), staging_base)
-        load_warehouse(spark, imported, store.base)
-        spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(progress_path)
-    accepted = new_members_per_file(spark.read.parquet(staging_path))
+    staging_base, progress_path = f"{base.rstrip('/')}/staging", f"{base.rstrip('/')}/{PROGRESS}"
     every_file = lines.select("file_name").distinct()
-    return every_file.join(accepted, "file_name", "left").fillna(0).orderBy("file_name")
+    unfinished = every_file
+    if path_exists(spark, progress_path):
+        done = spark.read.parquet(progress_path)
+        unfinished, lines = (df.join(done, "file_name", "left_anti") for df in (every_file, lines))
+    names = [r.file_name for r in unfinished.orderBy("file_name").collect()]
+    if names:
+        import_csv_export(lines, staging_base)
+    staged = staged_rows(spark, staging_base)
+    for name in names:
+        rows = staged.where(F.col(PARTITION) == export_partition(F.lit(name)))
+        load_warehouse(spark, rows, f"{base.rstrip('/')}/warehouse")
+        spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(progress_path)
+    return every_file.join(new_members_per_file(staged), "file_name", "left").fillna(0).orderBy("file_name")
 
 
 def batch_by_batch_load_job(spark: SparkSession, base: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from kibble.model import PRODUCT_KEY, WAREHOUSE_TABLES
+from kibble.plans import batches
 from kibble.plans.batches import batch_by_batch_load, copy_warehouse, incremental_warehouse_load, resume_load
-from kibble.plans.imports import import_csv_export
 from kibble.plans.loads import load_warehouse
 from kibble.sources.tables import Warehouse, read_staging, read_table
 
@@ -51,7 +52,7 @@ def test_resume_equals_uninterrupted_load(spark, small_dir, scratch_dir):
         assert _rows(a.table(t.name)) == _rows(b.table(t.name)), t.name
 
 
-def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir):
+def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir, monkeypatch):
     lines = read_table(spark, small_dir, "staging_csv")
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     report = batch_by_batch_load(spark, lines, f"{scratch_dir}/all").collect()
@@ -65,15 +66,27 @@ def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir):
     w = Warehouse.read(spark, f"{scratch_dir}/all/warehouse")
     assert w.dim_customer.count() == sum(r["new_customers"] for r in report)
     assert w.dim_store.count() == sum(r["new_stores"] for r in report)
-    # Stop after three files (one imported but not loaded), then resume.
-    part = f"{scratch_dir}/part"
-    batch_by_batch_load(spark, lines.where(F.col("file_name") <= files[2]), part)
-    import_csv_export(lines.where(F.col("file_name") == files[3]), f"{part}/staging")
+    # Stop in the middle of the fourth file's load, after its dimensions were stored, then resume.
+    part, loads_done = f"{scratch_dir}/part", []
+
+    def stopping(spark, staging, target):
+        loads_done.append(target)
+        if len(loads_done) > 3:
+            load_warehouse(spark, staging, target, tuple(t.name for t in WAREHOUSE_TABLES[:4]))
+            raise InterruptedError
+        return load_warehouse(spark, staging, target)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(batches, "load_warehouse", stopping)
+        batch_by_batch_load(spark, lines, part)
     resumed = batch_by_batch_load(spark, lines, part).collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in report]
     v = Warehouse.read(spark, f"{part}/warehouse")
     for t in WAREHOUSE_TABLES:
         assert _rows(w.table(t.name)) == _rows(v.table(t.name)), t.name
+    for name in ("mock_data", "rejected_records"):
+        once, twice = (spark.read.parquet(f"{folder}/staging/{name}") for folder in (f"{scratch_dir}/all", part))
+        assert once.count() == twice.count() == twice.select("source_file", "source_record").distinct().count(), name
 
 
 def test_file_without_accepted_records_is_reported(spark, small_dir, scratch_dir):

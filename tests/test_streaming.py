@@ -10,9 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kibble.functions.dates import parse_sale_date
-from kibble.model import STAGING_SCHEMA
+from kibble.model import PET_KEY, PRODUCT_KEY, SALE_VALUES, STAGING_SCHEMA, SUPPLIER_COLUMNS
 from kibble.sources.csv_export import import_lines
-from kibble.sources.tables import read_staging
+from kibble.sources.tables import Warehouse, read_staging
 from kibble.streaming import csv_ingest, staging
 
 
@@ -120,3 +120,28 @@ def test_csv_ingest_matches_batch_import_and_restarts(spark, scratch_dir):
     assert _sorted(result) == _sorted(accepted)
     assert {r["source_file"] for r in result.collect()} == set(files)
     assert result.where("id = 1 AND source_file = 'export (1).csv'").first()["product_description"] == "two\nlines"
+
+
+def test_warehouse_stream_restarts_without_losing_or_doubling_rows(spark, small_dir, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    _split(spark, small_dir, source, 3, 0, 2)
+    staging.stream_staging_to_warehouse(spark, source, out).collect()
+    before = Warehouse.read(spark, f"{out}/warehouse")
+    kept = {name: df.collect() for name, df in before.items()}
+    _split(spark, small_dir, source, 3, 2, 3)
+    # The same rows arrive again in a new file; they add nothing.
+    read_staging(spark, small_dir).coalesce(1).write.mode("append").parquet(source)
+    counts = {r.table_name: r.row_count for r in staging.stream_staging_to_warehouse(spark, source, out).collect()}
+    rows = read_staging(spark, small_dir)
+    identities = {
+        "dim_customer_pet": (PET_KEY, "customer_pet_type"), "dim_customer": (["customer_email"], "customer_email"),
+        "dim_seller": (["seller_email"], "seller_email"), "dim_supplier": (SUPPLIER_COLUMNS, "supplier_name"),
+        "dim_product": (PRODUCT_KEY, "product_name"), "dim_store": (["store_email"], "store_name"),
+    }
+    assert counts == {name: rows.where(F.col(needed).isNotNull()).select(*identity).distinct().count()
+                      for name, (identity, needed) in identities.items()}
+    after = Warehouse.read(spark, f"{out}/warehouse")
+    for name, df in after.items():
+        assert set(kept[name]) <= set(df.collect()), name
+    sales = after.fact_sales
+    assert sales.count() == sales.select(*SALE_VALUES).distinct().count() == sales.select("id").distinct().count()
