@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kibble.model import PRODUCT_KEY, WAREHOUSE_TABLES
 from kibble.plans import batches
 from kibble.plans.batches import batch_by_batch_load, copy_warehouse, incremental_warehouse_load, resume_load
+from kibble.plans.imports import quarantined_records, staged_rows
 from kibble.plans.loads import load_warehouse
 from kibble.sources.tables import Warehouse, read_staging, read_table
 
@@ -84,9 +85,9 @@ def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir, monkeyp
     v = Warehouse.read(spark, f"{part}/warehouse")
     for t in WAREHOUSE_TABLES:
         assert _rows(w.table(t.name)) == _rows(v.table(t.name)), t.name
-    for name in ("mock_data", "rejected_records"):
-        once, twice = (spark.read.parquet(f"{folder}/staging/{name}") for folder in (f"{scratch_dir}/all", part))
-        assert once.count() == twice.count() == twice.select("source_file", "source_record").distinct().count(), name
+    for stored in (staged_rows, quarantined_records):
+        once, twice = (stored(spark, f"{folder}/staging") for folder in (f"{scratch_dir}/all", part))
+        assert once.count() == twice.count() == twice.select("source_file", "source_record").distinct().count()
 
 
 def test_file_without_accepted_records_is_reported(spark, small_dir, scratch_dir):
@@ -97,3 +98,4 @@ def test_file_without_accepted_records_is_reported(spark, small_dir, scratch_dir
     short = spark.createDataFrame([("short.csv", 1, header), ("short.csv", 2, "1,Ann")], "file_name string, line_no bigint, line string")
     rows = batch_by_batch_load(spark, short, f"{scratch_dir}/short").collect()
     assert [tuple(r) for r in rows] == [("short.csv", 0, 0, 0, 0, 0)]
+    assert [r.reason for r in quarantined_records(spark, f"{scratch_dir}/short/staging").collect()] == ["field_count:"]
