@@ -2,7 +2,6 @@
 
 from kibble.sources.tables import (
     Warehouse,
-    create_tables_if_absent,
     path_exists,
     read_staging,
     read_table,
@@ -13,7 +12,6 @@ from kibble.sources.tables import (
 
 __all__ = [
     "Warehouse",
-    "create_tables_if_absent",
     "path_exists",
     "read_staging",
     "read_table",

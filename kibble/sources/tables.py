@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.model import STAGING_SCHEMA, TABLES_BY_NAME, WAREHOUSE_TABLES, Table
+from kibble.model import STAGING_SCHEMA, TABLES_BY_NAME, WAREHOUSE_TABLES
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -90,24 +90,6 @@ def write_sorted(df: DataFrame, path: str, sort_key: list[str], mode: str = "ove
     df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.createDataFrame([], table.schema)
-
-
-def create_tables_if_absent(spark: SparkSession, base: str, tables=WAREHOUSE_TABLES) -> list[str]:
-    """Create each table as an empty typed Parquet folder when absent; return those created.
-
-    Existing tables and their rows are left untouched.
-    """
-    created = []
-    for t in tables:
-        path = f"{base.rstrip('/')}/{t.name}"
-        if not path_exists(spark, path):
-            write_table(empty_table(spark, t), path, "overwrite")
-            created.append(t.name)
-    return created
-
-
 @dataclass
 class Warehouse:
     """The six dimensions and the sales fact as DataFrames."""
