@@ -5,7 +5,8 @@ text is links. The node whose children's densities have the largest sum is the c
 Its sections' neighbours stay unless they are mostly links; the lowest density on the path from it up to
 the body is the threshold for what stands further out. Inside the centre, and inside an article or main
 element around it, everything stays. Elements
-that are never article text (menus, forms, scripts, adverts, comments and the like) are left out first.
+that are never article text (menus, forms, scripts, adverts, comments and the like) are left out first;
+a form, or an element only marked as such content by its names, stays where it holds the article.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from kibble.sources.tables import read_table
 
 #: Elements whose content is never part of an article.
-LEFT_OUT = frozenset("head title script style noscript template nav aside footer form button select textarea dialog menu iframe object svg canvas audio video".split())
-#: Words in class, id or role that mark such content in other elements.
+LEFT_OUT = frozenset("head title script style noscript template nav aside footer button select textarea dialog menu iframe object svg canvas audio video".split())
+#: Names in class, id or role that mark such content in other elements, alone or with a word for its place or shape.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer"
-    r"|site-header|masthead|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:(?:site|page|main|post|top|bottom)[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer"
+    r"|site-header|masthead|comments?|disqus|repl(?:y|ies)|share|sharing|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo)"
+    r"(?:[_-](?:\d+|ads?|banner|bar|block|box|buttons?|container|form|icons?|links?|list|menu|notice|posts?|articles?|section|signup|slot|thread|unit|widget|wrap|wrapper|area))*",
     re.IGNORECASE,
 )
-COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:(?:page|post)[_-])?(?:comments?|disqus|repl(?:y|ies))(?:[_-](?:\d+|area|block|body|box|container|form|list|section|thread|wrap|wrapper))*", re.IGNORECASE)
 #: Elements that begin and end a block of text, those without content, and those that an element of the same group ends.
 BLOCKS = frozenset(
     "html body main article section header footer aside nav div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th"
@@ -46,6 +48,9 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.out = ["#page"], [-1], [False]
         self.chars, self.link_chars = [0], [0]
+        #: Nodes that are left out unless they hold the article, and those of them that are comments.
+        self.marked: set[int] = set()
+        self.comments: set[int] = set()
         self.open = [0]
         self.pieces: list[tuple[int, str]] = []
         self.links = 0
@@ -74,10 +79,16 @@ class _Tree(HTMLParser):
         out = self.out[above] or tag in LEFT_OUT
         if not out and tag == "header":
             out = not any(self.tag[n] in ("article", "main") for n in self.open)
+        if not out and tag == "form":
+            self.marked.add(len(self.tag))
         if not out and attributes and tag not in ("html", "body", "main"):
             values = dict(attributes)
-            marks = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
-            out = "hidden" in values or bool(marks.strip() and (COMMENTS if tag == "article" else MARKED).search(marks))
+            out = "hidden" in values
+            names = " ".join(values.get(k) or "" for k in ("class", "id", "role")).split()
+            if any(map(COMMENTS.fullmatch, names)):
+                self.comments.add(len(self.tag))
+            elif tag != "article" and any(map(MARKED.fullmatch, names)):
+                self.marked.add(len(self.tag))
         self.open.append(len(self.tag))
         self.tag.append(tag)
         self.parent.append(above)
@@ -106,6 +117,37 @@ class _Tree(HTMLParser):
             self.link_chars[node] += size if self.links else 0
 
 
+def _leave_out_marked(tree: _Tree) -> None:
+    """Leave out comments and marked elements, but none that holds the article.
+
+    That is the article or main element with the most text outside links. A marked element also
+    stays if it has most of such text on the page; comments don't, as they often outweigh the article.
+    """
+    if not tree.marked and not tree.comments:
+        return
+
+    def sizes() -> list[int]:
+        total = [c - linked for c, linked in zip(tree.chars, tree.link_chars)]
+        for node in range(len(total) - 1, 0, -1):
+            if not tree.out[node]:
+                total[tree.parent[node]] += total[node]
+        return total
+
+    size = sizes()
+    articles = [n for n, tag in enumerate(tree.tag) if tag in ("article", "main") and not tree.out[n] and n not in tree.comments]
+    above, holders = max(articles, key=lambda n: (size[n], -n), default=-1), set()
+    while above >= 0:
+        holders.add(above)
+        above = tree.parent[above]
+    for node in tree.comments - holders:
+        tree.out[node] = True
+    size = sizes()
+    for node in tree.marked - holders:
+        tree.out[node] = tree.out[node] or 2 * size[node] <= size[0]
+    for node in range(1, len(size)):
+        tree.out[node] = tree.out[node] or tree.out[tree.parent[node]]
+
+
 def _densities(tree: _Tree) -> tuple[list[float], list[float], list[bool]]:
     """Composite density of each node, the sum of its children's densities, and whether it is mostly links."""
     count = len(tree.tag)
@@ -137,6 +179,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _leave_out_marked(tree)
     density, sums, links = _densities(tree)
     centre = max(range(len(sums)), key=lambda n: (sums[n] or density[n] * 1e-6, -n))
     path = [centre]

@@ -51,3 +51,17 @@ def test_the_same_pages_give_the_same_files(spark):
 )
 def test_only_the_article_is_kept(html, text):
     assert page_text.main_text(html) == text
+
+
+PROSE = "A sentence of the article that is long enough to count. " * 3
+
+
+@pytest.mark.parametrize("name", ["site-content has-sidebar", "no-sidebar", "post comments-open", "social-science", "social"])
+def test_an_article_stays_inside_elements_named_like_other_content(name):
+    html = f"<div class='{name}'><article><p>{PROSE}</p></article><div class='comment-list'><p>{PROSE * 4}</p></div></div>"
+    assert page_text.main_text(html) == PROSE.strip()
+
+
+def test_a_form_around_the_page_stays_and_one_beside_the_article_goes():
+    assert page_text.main_text(f"<form><div><p>{PROSE}</p><form><p>Your name</p></form></div></form>").startswith(PROSE.strip())
+    assert page_text.main_text(f"<div><p>{PROSE}</p></div><form><p>Your name</p></form>") == PROSE.strip()
