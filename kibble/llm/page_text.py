@@ -2,9 +2,9 @@
 
 Every node of the page's tree gets a density: its characters per tag, lowered where much of the
 text is links. The node whose children's densities have the largest sum is the centre of the article.
-Its sections' neighbours stay unless they are mostly links; the lowest density on the path from it up to
-the body is the threshold for what stands further out. Inside the centre, and inside an article or main
-element around it, everything stays. Elements
+Inside it, and inside an article or main element around it, everything stays. Beside such an element its
+neighbours stay unless they are mostly links, and what stands further out if it is as dense as the path to
+the centre. On pages without one the whole body stays, but outside the centre no blocks that are mostly links. Elements
 that are never article text (menus, forms, scripts, adverts, comments and the like) are left out first;
 a form, or an element only marked as such content by its names, stays where it holds the article.
 """
@@ -38,6 +38,7 @@ BLOCKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("ul ol dl table body article section div".split())
 
 
@@ -172,6 +173,33 @@ def _densities(tree: _Tree) -> tuple[list[float], list[float], list[bool]]:
     return density, sums, [2 * linked > size for linked, size in zip(link_chars, chars)]
 
 
+def _around_article(tree: _Tree, density: list[float], links: list[bool], path: list[int], whole: int) -> list[bool]:
+    """Nodes to keep where the element ``whole`` is the article; ``path`` leads from the centre to the page."""
+    threshold = min(density[n] for n in path if tree.tag[n] not in ("#page", "html", "body"))
+    keep, beside = [False] * len(density), set(path[path.index(whole) + 1 :])
+    for node in range(len(density)):
+        above = tree.parent[node]
+        near = above in beside and node not in beside and (density[node] >= threshold > 0 or above == tree.parent[path[0]] and not links[node])
+        keep[node] = not tree.out[node] and (node == whole or near or above >= 0 and keep[above])
+    return keep
+
+
+def _without_link_blocks(tree: _Tree, links: list[bool], path: list[int]) -> list[bool]:
+    """Nodes to keep on a page without an article element: all but blocks of links outside the centre.
+
+    Headlines stay, as they often link to their own page. Links that stand in no block of their own
+    are a block of links where nothing but links is around them.
+    """
+    keep, inside, around = [True] * len(links), [False] * len(links), set(path)
+    for node in range(1, len(links)):
+        above = tree.parent[node]
+        inside[node] = node == path[0] or inside[above]
+        block = tree.tag[node] in BLOCKS or above in around and not tree.chars[above]
+        menu = links[node] and block and node not in around and not inside[node] and tree.tag[node] not in HEADLINES
+        keep[node] = keep[above] and not tree.out[node] and not menu
+    return keep
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one on each line; white space inside a block is one space."""
     if not html:
@@ -185,14 +213,8 @@ def main_text(html: str | None) -> str:
     path = [centre]
     while tree.parent[path[-1]] >= 0:
         path.append(tree.parent[path[-1]])
-    inner = [n for n in path if tree.tag[n] not in ("#page", "html", "body")] or [centre]
-    threshold = min(density[n] for n in inner)
-    whole = next((n for n in reversed(path) if tree.tag[n] in ("article", "main")), centre)
-    keep, beside = [False] * len(sums), set(path[path.index(whole) + 1 :])
-    for node in range(len(sums)):
-        above = tree.parent[node]
-        near = above in beside and node not in beside and (density[node] >= threshold > 0 or above == tree.parent[centre] and not links[node])
-        keep[node] = not tree.out[node] and (node == whole or near or above >= 0 and keep[above])
+    whole = next((n for n in reversed(path) if tree.tag[n] in ("article", "main")), -1)
+    keep = _around_article(tree, density, links, path, whole) if whole >= 0 else _without_link_blocks(tree, links, path)
     blocks, parts = [], []
     for node, text in [*tree.pieces, (-1, "")]:
         if node < 0:

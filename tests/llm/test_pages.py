@@ -65,3 +65,12 @@ def test_an_article_stays_inside_elements_named_like_other_content(name):
 def test_a_form_around_the_page_stays_and_one_beside_the_article_goes():
     assert page_text.main_text(f"<form><div><p>{PROSE}</p><form><p>Your name</p></form></div></form>").startswith(PROSE.strip())
     assert page_text.main_text(f"<div><p>{PROSE}</p></div><form><p>Your name</p></form>") == PROSE.strip()
+
+
+def test_split_columns_and_outer_headlines_belong_to_the_article():
+    first, second = ["x" * 600] * 2, ["y" * 200] * 3
+    rows = ["".join(f"<p>{p}</p>" for p in column) for column in (first, second)]
+    menu = "<ul><li><a href=/a>One</a></li><li><a href=/b>Two</a></li></ul>"
+    columns = "".join(f"<div><div>{row}</div></div>" for row in rows)
+    html = f"<body>{menu}<h1><a href=/own>Headline</a></h1><div><h2>Below it</h2><div>{columns}</div>{menu}</div></body>"
+    assert page_text.main_text(html).split("\n") == ["Headline", "Below it", *first, *second]
