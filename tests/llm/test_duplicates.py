@@ -83,3 +83,18 @@ def test_vectors_are_linked_as_by_brute_force(spark, size):
     assert [got[i].n_links for i, _ in rows] == (near.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i, _ in rows] == _groups(near, [i for i, _ in rows])
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
+
+
+def test_vectors_of_every_length_are_linked_among_themselves(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for size in (1, 2, 3, 5, 8, 9):
+        centres = rng.normal(size=(6, size))
+        rows += [(len(rows) + i, np.float32(centres[i % 6] + rng.normal(size=size) * 0.2).tolist()) for i in range(30)]
+    rows.append((len(rows), [None, *[1.0] * 20]))
+    got = {r.vec_id: r for r in embedding_dedup.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    def near(a, b):
+        return len(a) == len(b) and None not in a and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)
+    links = np.array([[i == j or near(a, b) for j, b in rows] for i, a in rows])
+    assert [got[i].n_links for i, _ in rows] == (links.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i, _ in rows] == _groups(links, [i for i, _ in rows])
