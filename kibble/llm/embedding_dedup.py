@@ -153,9 +153,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, blocks: int
                     keep = at < to if same else slice(None)
                     at, to = at[keep], to[keep]
                     fits = np.einsum("ij,ij->i", units[0][at], units[1][to]) >= min_cosine
-                    for earlier in range(b):  # each link counts in the first block that finds it
-                        gap = turned[0][at, spans[earlier]] - turned[1][to, spans[earlier]]
-                        fits &= (gap**2).sum(axis=1) > budget[earlier]
+                    for block in range(b + 1):  # each link counts in the first block that keeps within its budget
+                        gap = turned[0][at, spans[block]] - turned[1][to, spans[block]]
+                        fits &= ((gap**2).sum(axis=1) <= budget[block]) == (block == b)
                     left.append(at[fits])
                     right.append(to[fits])
                 at, to = np.concatenate(left), np.concatenate(right)

@@ -98,3 +98,15 @@ def test_vectors_of_every_length_are_linked_among_themselves(spark):
     links = np.array([[i == j or near(a, b) for j, b in rows] for i, a in rows])
     assert [got[i].n_links for i, _ in rows] == (links.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i, _ in rows] == _groups(links, [i for i, _ in rows])
+
+
+def test_a_link_at_the_edge_of_a_block_counts_once(spark):
+    edge = 0.2 / embedding_dedup.BLOCKS + 1.5 * embedding_dedup.SLACK
+    apart = np.array([0, edge**0.5, 0, 0.1, 0, 0, 0, 0]) / 2
+    middle = np.array([0] * 7 + [(1 - apart @ apart) ** 0.5])
+    vectors = [middle + apart, middle - apart]
+    # lengths met more often get fitted axes, so that this one keeps its own
+    vectors += [np.eye(size)[i] for size in range(3, 3 + embedding_dedup.FITTED) for i in range(3)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embedding_dedup.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == {i: int(i < 2) for i, _ in rows}
