@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from math import log10
 
@@ -75,6 +76,40 @@ def test_notices_need_their_mandatory_words(text, labels, places):
     assert (found[5], found[1]) == (labels, places)
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+        ("under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", "cc-by-nc-sa-3.0"),
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation, version 3.", "gpl-3.0"),
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License", "gpl-2.0"),
+        ("under the terms of the GNU Lesser General Public License, version 2.1", "lgpl-2.1"),
+        ("under the GNU Affero General Public License v3.0", "agpl-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        ("“Licensed under the MIT License”", "mit"),
+        ("It is GPLv3 code", "gpl-3.0-mention"),
+        ("MIT licensed", "mit-mention"),
+    ],
+)
+def test_standard_notices_and_mentions(text, label):
+    found = licences.Scanner({}, licences.TEMPLATES).scan(text)
+    assert (found[5], found[6]) == (label, 0.5 if label.endswith("mention") else 1)
+
+
+def test_whole_licences_need_their_conditions_and_disclaimer():
+    scanner = licences.Scanner({}, licences.TEMPLATES)
+    for name, wording in licences.TEXTS.items():
+        plain = wording
+        while "[[" in plain or "<<" in plain:  # without optional words, and with the first of several wordings
+            plain = re.sub(r"\[\[(?:(?!\[\[|\]\]|<<|>>).)*\]\]", "", plain, flags=re.DOTALL)
+            plain = re.sub(r"<<((?:(?!\[\[|\]\]|<<|>>|\|).)*)(?:\|(?:(?!\[\[|\]\]|<<|>>).)*)?>>", r"\1", plain, flags=re.DOTALL)
+        words = plain.replace("{{20}}", "the authors").split()
+        texts = {n for n in scanner.scan(" ".join(words))[5].split(",") if n.endswith("-text")}
+        assert texts == {f"{name}-text"}
+        for altered in (words[: len(words) // 2], [*words[:-9], "not", *words[-9:]]):
+            assert "-text" not in scanner.scan(" ".join(altered))[5]
+
+
 def test_scan_of_null_text_and_positions(spark):
     rows = spark.createDataFrame([(1, None), (2, "a cc by b cc by")], "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.score > 0) for r in licences.scan_licences(rows).collect()}
