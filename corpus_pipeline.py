@@ -35,7 +35,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document of the mix."""
+    """Token ids of each document of the mix, which decode to its text."""
     encoded = bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"), bpe.default_tokenizer())
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 

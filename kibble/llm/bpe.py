@@ -286,7 +286,7 @@ def _encoder(definition: str) -> BytePairEncoder:
 
 
 def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[str, tuple[str, pa.DataType]], describe) -> DataFrame:
-    """``docs`` with new columns (name, Spark and Arrow type) that ``describe(encoder, ids)`` makes from each text's ids."""
+    """``docs`` with new columns (name, Spark and Arrow type) that ``describe(encoder, text, ids)`` makes from each text and its ids."""
     spark, at = docs.sparkSession, docs.columns.index(text_col)
     with open(tokenizer, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
@@ -302,7 +302,7 @@ def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[s
                 while low + len(texts) < batch.num_rows and chars < RUN_CHARS:
                     texts.append(batch.column(at)[low + len(texts)].as_py() or "")
                     chars += len(texts[-1])
-                values = list(zip(*[describe(encoder, ids) for ids in encoder.encode(texts)]))
+                values = list(zip(*[describe(encoder, text, ids) for text, ids in zip(texts, encoder.encode(texts))]))
                 part = batch.slice(low, len(texts))
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, values, [k for _, k in columns.values()])], [*batch.schema.names, *columns])
                 low += len(texts)
@@ -310,12 +310,21 @@ def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[s
     return docs.mapInArrow(run, f"{schema}, {added}")
 
 
+def _checked(encoder: BytePairEncoder, text: str, ids: list[int]) -> tuple[list[int]]:
+    if encoder.decode(ids) != text:
+        raise ValueError(f"A text of {len(text)} characters does not come back unchanged from its {len(ids)} tokens: {text[:80]!r}")
+    return (ids,)
+
+
 def with_token_ids(docs: DataFrame, tokenizer: str, text_col: str = "text", name: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each text as an array column; NULL is read as the empty text."""
-    return _with_tokens(docs, text_col, tokenizer, {name: ("array<int>", pa.list_(pa.int32()))}, lambda encoder, ids: (ids,))
+    """``docs`` with the token ids of each text as an array column; NULL is read as the empty text.
+
+    All ids are decoded again, and a text that does not come back unchanged ends the job with an error.
+    """
+    return _with_tokens(docs, text_col, tokenizer, {name: ("array<int>", pa.list_(pa.int32()))}, _checked)
 
 
-def _digests(encoder: BytePairEncoder, ids: list[int]) -> tuple[int, str, str]:
+def _digests(encoder: BytePairEncoder, text: str, ids: list[int]) -> tuple[int, str, str]:
     listed = ",".join(map(encoder.names.__getitem__, ids))
     return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 

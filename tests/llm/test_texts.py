@@ -1,5 +1,6 @@
 """Classifier, language model, tokens, licences and source mix on small tables made for the tests."""
 
+import json
 import os
 import random
 import re
@@ -9,6 +10,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kibble.llm import bpe, language_model, licences, mixing, quality
 
 
@@ -59,6 +61,19 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark):
     assert all(encoder.decode(got[i]) == t for i, t in enumerate(texts))
 
 
+def test_corpus_tokens_must_decode_to_their_text(spark, scratch_dir, monkeypatch):
+    vocabulary = {c: b for c, b in bpe._byte_alphabet().items()} | {"ab": 256}
+    # made up for the test: a special token takes the place of the letter Q, which is then decoded wrongly
+    definition = {"model": {"vocab": vocabulary, "merges": ["a b"]}, "added_tokens": [{"content": "<end>", "id": ord("Q")}]}
+    with open(os.path.join(scratch_dir, "byte_bpe_50k.json"), "w", encoding="utf-8") as file:
+        json.dump(definition, file)
+    monkeypatch.setenv("TOKENIZER_DIR", scratch_dir)
+    docs = spark.createDataFrame([(1, "en", "web", "cab"), (2, "en", "web", "Q")], "doc_id long, lang string, source string, text string")
+    assert [r.ids for r in corpus_pipeline.token_ids(spark, docs.where("doc_id = 1"), "").collect()] == [[ord("c"), 256]]
+    with pytest.raises(Exception, match="does not come back unchanged"):
+        corpus_pipeline.token_ids(spark, docs, "").collect()
+
+
 @pytest.mark.parametrize(
     ("text", "labels", "places"),
     [
