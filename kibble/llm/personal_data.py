@@ -114,10 +114,9 @@ def _confident_patterns(values: DataFrame) -> DataFrame:
     edges = _with_patterns(values).select("pattern", "kind", F.xxhash64("kind", "value").alias("value"), "seed")
     edges = cut_lineage(edges.groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed")))
     open_edges = edges.where("not seed").select("pattern", "kind", "value")
-    known = edges.join(open_edges.select("pattern").distinct(), "pattern", "left_semi")
-    totals = known.groupBy("pattern").agg(F.count("*").alias("all_values"))
-    seeds = known.groupBy("pattern", "kind").agg(F.count_if("seed").alias("seeds"))
-    patterns = cut_lineage(seeds.join(totals, "pattern"))
+    counted = edges.groupBy("pattern", "kind").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
+    totals = counted.groupBy("pattern").agg(F.sum("n").alias("all_values"), F.sum(F.col("n") - F.col("seeds")).alias("open")).where("open > 0")
+    patterns = cut_lineage(counted.join(totals, "pattern").select("pattern", "kind", "seeds", "all_values"))
     scored = patterns.withColumn("score", F.col("seeds") / (F.col("all_values") + PRIOR))
     for _ in range(ROUNDS - 1):
         best = open_edges.join(scored, ["pattern", "kind"]).groupBy("value").agg(F.max("score").alias("trust"))
