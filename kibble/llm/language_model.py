@@ -166,10 +166,12 @@ class Model:
 
     @staticmethod
     def context(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the word before and of the one before that; END stands before a document."""
+        """Hashes of the word before and of the one before that; END stands before a document.
+
+        The end token of the document before serves as the first, and for a second token as the other too.
+        """
         before, skip = np.append(END, t.hashes[:-1]), np.append([END, END], t.hashes[:-2])[: len(t.hashes)]
-        second = t.first[:-1] + 1
-        skip[second[second < len(skip)]] = END
+        skip[t.first[:-1]] = END
         return before, skip
 
     def rows(self, before: np.ndarray, skip: np.ndarray, group: np.ndarray | None = None) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,35 @@ def test_base_score_is_exact_and_the_model_beats_it(spark):
     assert all(got[i].score > got[i].base_score for i in range(50, 60))
 
 
+def _plain_score(model, words):
+    """Log probability of one text, token by token."""
+    total, before, skip = 0.0, language_model.END, language_model.END
+    for token, ending in words:
+        t = language_model.Tokens(np.array([token], np.uint64), np.array([ending]), np.array([0, 1]))
+        (count,), (group,), (place,) = model.look_up(t)
+        context = np.array([before], np.uint64), np.array([skip], np.uint64)
+        logits = sum(model.classes.weights[r[0]].astype(float) for r in model.rows(*context))
+        total += (logits[group] - np.log(np.exp(logits).sum())) / np.log(10)
+        if place >= 0:
+            logits = sum(model.inside.weights[r[0]].astype(float) for r in model.rows(*context, np.array([group])))
+            total += (logits[place] - np.log(np.exp(logits).sum())) / np.log(10)
+        else:
+            total += np.log10(count + 1) - model.tail_space[group - language_model.HEAD_CLASSES]
+        before, skip = token, before
+    return total
+
+
+def test_a_text_scores_the_same_after_any_other(spark):
+    texts = ["red fox runs", "blue sky", "", "one", "old man red fox", "red fox runs", None, "red fox runs"]
+    model, counts = language_model.train(spark.createDataFrame([(t,) for t in texts * 9], "text string"))
+    one_batch = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.score for r in language_model.score_texts(one_batch, model, counts).collect()}
+    for i, text in enumerate(texts):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        t = language_model.tokens(data, np.array([0, len(data)]))
+        assert got[i] == pytest.approx(_plain_score(model, list(zip(t.hashes, t.endings))), abs=1e-4)
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = bpe.default_tokenizer() if "TOKENIZER_DIR" in os.environ else pytest.skip("no tokenizer files")
