@@ -4,7 +4,8 @@ Every node of the page's tree gets a density: its characters per tag, lowered wh
 text is links. The node whose children's densities have the largest sum is the centre of the article.
 Inside it, and inside an article or main element around it, everything stays. Beside such an element its
 neighbours stay unless they are mostly links, and what stands further out if it is as dense as the path to
-the centre. On pages without one the whole body stays, but outside the centre no blocks that are mostly links. Elements
+the centre. On pages without one the body stays, but outside the centre neither blocks that are mostly links nor
+boxes with far less text per tag than the path to the centre has, such as side columns and closing lines. Elements
 that are never article text (menus, forms, scripts, adverts, comments and the like) are left out first;
 a form, or an element only marked as such content by its names, stays where it holds the article.
 """
@@ -12,6 +13,7 @@ a form, or an element only marked as such content by its names, stays where it h
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -40,6 +42,9 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("ul ol dl table body article section div".split())
+#: Elements that may be a box beside the article, and the part of the path's lowest density that such a box needs to stay.
+BOXES = frozenset("div section ul ol dl table center details".split())
+SPARSE = 0.5
 
 
 class _Tree(HTMLParser):
@@ -53,19 +58,22 @@ class _Tree(HTMLParser):
         self.marked: set[int] = set()
         self.comments: set[int] = set()
         self.open = [0]
+        #: How many open elements have each name, so that ends of elements that aren't open cost no search.
+        self.names = Counter(self.tag)
         self.pieces: list[tuple[int, str]] = []
         self.links = 0
 
     def _close(self, depth: int) -> None:
         for node in self.open[depth:]:
             self.links -= self.tag[node] == "a"
+            self.names[self.tag[node]] -= 1
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.pieces.append((-1, ""))
             ends = SIBLINGS.get(tag, set()) | {"p"}
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in range(len(self.open) - 1, 0, -1) if any(self.names[e] for e in ends) else ():
                 name = self.tag[self.open[depth]]
                 if name in ends:
                     self._close(depth)
@@ -79,7 +87,7 @@ class _Tree(HTMLParser):
         above = self.open[-1]
         out = self.out[above] or tag in LEFT_OUT
         if not out and tag == "header":
-            out = not any(self.tag[n] in ("article", "main") for n in self.open)
+            out = not self.names["article"] and not self.names["main"]
         if not out and tag == "form":
             self.marked.add(len(self.tag))
         if not out and attributes and tag not in ("html", "body", "main"):
@@ -91,6 +99,7 @@ class _Tree(HTMLParser):
             elif tag != "article" and any(map(MARKED.fullmatch, names)):
                 self.marked.add(len(self.tag))
         self.open.append(len(self.tag))
+        self.names[tag] += 1
         self.tag.append(tag)
         self.parent.append(above)
         self.out.append(out)
@@ -104,7 +113,7 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.pieces.append((-1, ""))
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.names[tag] else ():
             if self.tag[self.open[depth]] == tag:
                 self._close(depth)
                 return
@@ -184,19 +193,25 @@ def _around_article(tree: _Tree, density: list[float], links: list[bool], path:
     return keep
 
 
-def _without_link_blocks(tree: _Tree, links: list[bool], path: list[int]) -> list[bool]:
-    """Nodes to keep on a page without an article element: all but blocks of links outside the centre.
+def _around_centre(tree: _Tree, density: list[float], links: list[bool], path: list[int]) -> list[bool]:
+    """Nodes to keep on a page without an article element: all but blocks of links and sparse boxes outside the centre.
 
-    Headlines stay, as they often link to their own page. Links that stand in no block of their own
-    are a block of links where nothing but links is around them.
+    Headlines stay, as they often link to their own page, and so do boxes that hold the page's title. Links that
+    stand in no block of their own are a block of links where nothing but links is around them.
     """
+    threshold = SPARSE * min((density[n] for n in path if tree.tag[n] not in ("#page", "html", "body")), default=0)
+    titled = [tag == "h1" for tag in tree.tag]
+    for node in range(len(titled) - 1, 0, -1):
+        titled[tree.parent[node]] |= titled[node]
     keep, inside, around = [True] * len(links), [False] * len(links), set(path)
     for node in range(1, len(links)):
         above = tree.parent[node]
         inside[node] = node == path[0] or inside[above]
+        aside = node not in around and not inside[node]
         block = tree.tag[node] in BLOCKS or above in around and not tree.chars[above]
-        menu = links[node] and block and node not in around and not inside[node] and tree.tag[node] not in HEADLINES
-        keep[node] = keep[above] and not tree.out[node] and not menu
+        menu = links[node] and block and tree.tag[node] not in HEADLINES
+        sparse = above in around and tree.tag[node] in BOXES and density[node] < threshold and not titled[node]
+        keep[node] = keep[above] and not tree.out[node] and not (aside and (menu or sparse))
     return keep
 
 
@@ -214,7 +229,7 @@ def main_text(html: str | None) -> str:
     while tree.parent[path[-1]] >= 0:
         path.append(tree.parent[path[-1]])
     whole = next((n for n in reversed(path) if tree.tag[n] in ("article", "main")), -1)
-    keep = _around_article(tree, density, links, path, whole) if whole >= 0 else _without_link_blocks(tree, links, path)
+    keep = _around_article(tree, density, links, path, whole) if whole >= 0 else _around_centre(tree, density, links, path)
     blocks, parts = [], []
     for node, text in [*tree.pieces, (-1, "")]:
         if node < 0:

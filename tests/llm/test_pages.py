@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import pytest
 
@@ -74,3 +75,16 @@ def test_split_columns_and_outer_headlines_belong_to_the_article():
     columns = "".join(f"<div><div>{row}</div></div>" for row in rows)
     html = f"<body>{menu}<h1><a href=/own>Headline</a></h1><div><h2>Below it</h2><div>{columns}</div>{menu}</div></body>"
     assert page_text.main_text(html).split("\n") == ["Headline", "Below it", *first, *second]
+
+
+def test_side_columns_and_closing_lines_go_without_an_article_element():
+    column = "<div class='col-right'><h3>Opening hours</h3><p>Mon to Fri</p><p>9 to 17</p></div>"
+    html = f"<body><h1>Title</h1><div><p>{PROSE}</p><p>{PROSE}</p><p>Short.</p></div>{column}<div class='bottom'>All rights reserved.</div></body>"
+    assert page_text.main_text(html).split("\n") == ["Title", PROSE.strip(), PROSE.strip(), "Short."]
+
+
+@pytest.mark.parametrize("broken", ["<font>x</b>", "<span><hr>", "<i><header>", "<div><li>x</ul>"])
+def test_broken_markup_takes_time_in_proportion(broken):
+    start = time.process_time()
+    page_text.main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 30
