@@ -16,7 +16,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -25,12 +25,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kibble.llm.arrow_text import releasing
 from kibble.sources.tables import read_table
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Base of the polynomial hash of token beginnings.
 HASH_BASE = 0x5851F42D4C957F2D
-#: Words remembered by a Python worker, and the longest of them in characters; others are encoded anew.
+#: Words remembered by a task, and the longest of them in characters; others are encoded anew.
 KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
 #: Words of at most so many bytes are merged together, so many at a time.
 SHORT, TOGETHER = 24, 4096
@@ -279,12 +280,6 @@ class BytePairEncoder:
         return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> BytePairEncoder:
-    """One encoder for each Python worker, which later tasks find with its words."""
-    return BytePairEncoder(definition)
-
-
 def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[str, tuple[str, pa.DataType]], describe) -> DataFrame:
     """``docs`` with new columns (name, Spark and Arrow type) that ``describe(encoder, text, ids)`` makes from each text and its ids."""
     spark, at = docs.sparkSession, docs.columns.index(text_col)
@@ -294,7 +289,7 @@ def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[s
     added = ", ".join(f"`{name}` {kind}" for name, (kind, _) in columns.items())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = BytePairEncoder(shared.value)
         for batch in batches:
             low = 0
             while low < batch.num_rows:
@@ -307,7 +302,7 @@ def _with_tokens(docs: DataFrame, text_col: str, tokenizer: str, columns: dict[s
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, values, [k for _, k in columns.values()])], [*batch.schema.names, *columns])
                 low += len(texts)
 
-    return docs.mapInArrow(run, f"{schema}, {added}")
+    return docs.mapInArrow(releasing(run), f"{schema}, {added}")
 
 
 def _checked(encoder: BytePairEncoder, text: str, ids: list[int]) -> tuple[list[int]]:

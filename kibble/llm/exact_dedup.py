@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kibble.llm.arrow_text import releasing
 from kibble.llm.tables import free_name
 from kibble.sources.tables import read_table
 
@@ -50,15 +51,16 @@ def _fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([text.take(heads), ids.take(heads), members], ["content", "first_id", "ids"])
 
 
-def _sorted_content(rows: DataFrame, content: str, *order: Column) -> tuple[DataFrame, Window]:
-    """Rows range-partitioned by content, and the window over neighbours with equal content.
+def _sorted_content(rows: DataFrame, content: str, text: Column, *order: Column) -> tuple[DataFrame, Window]:
+    """Rows range-partitioned by ``text``, which becomes a column ``content``, and the window over neighbours with equal content.
 
     Spark's splitters are sampled from each text's first characters and its hash, not from whole texts,
-    so what it gathers to choose them stays small; texts that begin alike are still dealt apart.
+    so what it gathers to choose them stays small; texts that begin alike are still dealt apart. ``content``
+    is made after the shuffle, which moves each text once.
     """
     lead, mark = free_name(rows, "lead"), free_name(rows, "mark")
-    rows = rows.withColumns({lead: F.left(F.col(content), F.lit(LEAD)), mark: F.xxhash64(content)})
-    return rows.repartitionByRange(lead, mark), Window.partitionBy(lead, mark, content).orderBy(*order)
+    rows = rows.withColumns({lead: F.left(text, F.lit(LEAD)), mark: F.xxhash64(text)}).repartitionByRange(lead, mark)
+    return rows.withColumn(content, text), Window.partitionBy(lead, mark, content).orderBy(*order)
 
 
 def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -70,8 +72,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty result. ``id_col`` must be a bigint.
     """
     narrow = docs.select(normalised(F.col(text_col)).alias("content"), F.col(id_col).cast("long").alias("id"))
-    folded = narrow.mapInArrow(_fold, "content string, first_id long, ids array<long>")
-    rows, near = _sorted_content(folded, "content", F.col("first_id").asc_nulls_last())
+    folded = narrow.mapInArrow(releasing(_fold), "content string, first_id long, ids array<long>")
+    rows, near = _sorted_content(folded, "content", F.col("content"), F.col("first_id").asc_nulls_last())
     whole = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     groups = rows.select(
         "ids",
@@ -93,13 +95,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for batch in batches:
             if len(batch):
                 order, first = _by_text(batch.column(batch.num_columns - 1), batch.column(id_at).cast(pa.int64()))
-                yield batch.take(pa.array(order[first]))
-
-    id_at = docs.columns.index(id_col)
-    wide = docs.withColumn(content, normalised(F.col(text_col)))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in wide.schema.fields])
-    rows, near = _sorted_content(wide.mapInArrow(thin, schema), content, F.col(id_col).asc_nulls_last(), F.col(text_col))
-    place = free_name(wide, "place")
+                yield batch.select(docs_columns).take(pa.array(order[first]))
+
+    id_at, docs_columns = docs.columns.index(id_col), list(range(len(docs.columns)))
+    text = normalised(F.col(text_col))
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema.fields])
+    thinned = docs.withColumn(content, text).mapInArrow(releasing(thin), schema)
+    rows, near = _sorted_content(thinned, content, text, F.col(id_col).asc_nulls_last(), F.col(text_col))
+    place = free_name(rows, "place")
     return rows.withColumn(place, F.row_number().over(near)).where(F.col(place) == 1).select(*docs.columns)
 
 

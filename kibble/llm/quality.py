@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.llm.arrow_text import text_runs, word_spans
+from kibble.llm.arrow_text import releasing, text_runs, word_spans
 from kibble.llm.tables import free_name
 from kibble.sources.tables import read_table
 
@@ -166,7 +166,7 @@ def with_quality(docs: DataFrame, net: Network, name: str = "score", text_col: s
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}, `{name}` double")
+    return docs.mapInArrow(releasing(run), f"{schema}, `{name}` double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

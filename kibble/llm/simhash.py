@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.llm.arrow_text import LOWER
+from kibble.llm.arrow_text import LOWER, releasing
 from kibble.llm.components import connected_components
 from kibble.llm.tables import cut_lineage, free_name
 from kibble.sources.tables import read_table
@@ -89,7 +89,7 @@ def with_fingerprints(docs: DataFrame, text_col: str, name: str, shingle_words:
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1])
-    return narrow.mapInArrow(run, f"{schema}, `{name}` long")
+    return narrow.mapInArrow(releasing(run), f"{schema}, `{name}` long")
 
 
 def _file_under_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +149,9 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = cut_lineage(with_fingerprints(rows, "body", "print"))
     roots = connected_components(link_fingerprints(rows, "print"), "left", "right")
     grouped = rows.join(roots, rows["print"] == roots["node"], "left").groupBy(F.coalesce("component_id", "print").alias("root"))
-    stays = grouped.agg(F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")).select(F.col("first.mark").alias(mark))
-    return marked.join(stays, mark, "left_semi").dropDuplicates([mark]).select(*docs.columns)
+    stays = grouped.agg(F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")).select("first.mark", "first.id")
+    same = (marked[mark] == stays["mark"]) & marked[id_col].eqNullSafe(stays["id"])
+    return marked.join(stays, same, "left_semi").dropDuplicates([mark, id_col]).select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, base: str) -> DataFrame:
