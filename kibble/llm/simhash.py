@@ -150,7 +150,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     roots = connected_components(link_fingerprints(rows, "print"), "left", "right")
     grouped = rows.join(roots, rows["print"] == roots["node"], "left").groupBy(F.coalesce("component_id", "print").alias("root"))
     stays = grouped.agg(F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first")).select("first.mark", "first.id")
-    same = (marked[mark] == stays["mark"]) & marked[id_col].eqNullSafe(stays["id"])
+    same_id = F.coalesce(marked[id_col] == stays["id"], marked[id_col].isNull() & stays["id"].isNull())
+    same = (marked[mark] == stays["mark"]) & same_id  # the hash alone deals the rows out, also for what follows
     return marked.join(stays, same, "left_semi").dropDuplicates([mark, id_col]).select(*docs.columns)
 
 
