@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.functions.numbers import decimal_mean
+from kibble.sources.tables import Warehouse
 
 
 def sales_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,6 +28,28 @@ def sales_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+MEASURES = {"revenue": "decimal(20,2)", "units": "bigint", "priced": "bigint", "orders": "bigint"}
+
+
+def with_month(fact: DataFrame) -> DataFrame:
+    """Sales with calendar year and month, both NULL for undated ones."""
+    return fact.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
+
+
+def warehouse_totals(w: Warehouse, keys: Sequence[str]) -> DataFrame:
+    """:func:`sales_totals` of the warehouse's fact, taken from its stored totals where it has them."""
+    stored = w.totals.get(tuple(keys))
+    return sales_totals(with_month(w.fact_sales) if "year" in keys else w.fact_sales, keys) if stored is None else stored
+
+
+def merge_totals(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Totals of several sets of sales as those of all of them together."""
+    rows = parts[0].select(*keys, *MEASURES)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*keys, *MEASURES))
+    return rows.groupBy(*keys).agg(*[F.sum(m).cast(kind).alias(m) for m, kind in MEASURES.items()])
+
+
 def combine_totals(df: DataFrame, keys: Sequence[str], revenue: str = "total_revenue",
                    units: str | None = None, mean: str | None = None,
                    orders: str | None = None) -> DataFrame:
@@ -46,8 +69,7 @@ def combine_totals(df: DataFrame, keys: Sequence[str], revenue: str = "total_rev
 
 def dated(fact: DataFrame) -> DataFrame:
     """Sales with a date, with calendar year and month."""
-    return fact.where(F.col("sale_date").isNotNull()) \
-        .withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
+    return with_month(fact.where(F.col("sale_date").isNotNull()))
 
 
 def sql_mean(column: str, scale: int, source_scale: int, out_type: str) -> str:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from kibble.functions.text import full_name
 from kibble.operators.ranking import top_k
-from kibble.plans.common import MONEY_MEAN_SQL, REVENUE_SQL, UNITS_SQL, combine_totals, sales_totals
+from kibble.plans.common import MONEY_MEAN_SQL, REVENUE_SQL, UNITS_SQL, combine_totals, warehouse_totals
 from kibble.sources.tables import Warehouse
 
 CUSTOMER_NAME = ("customer_email", "customer_first_name", "customer_last_name")
 
 
 def _customer_totals(w: Warehouse) -> DataFrame:
-    per_customer = sales_totals(w.fact_sales, ["sale_customer_id"])
+    per_customer = warehouse_totals(w, ["sale_customer_id"])
     customers = w.dim_customer.select("sale_customer_id", *CUSTOMER_NAME)
     return per_customer.join(customers, "sale_customer_id")
 
@@ -70,7 +70,7 @@ GROUP BY c.customer_email, c.customer_first_name, c.customer_last_name
 
 def customer_country_revenue(w: Warehouse) -> DataFrame:
     """Revenue, distinct buyers and sales per customer country (NULL one group)."""
-    per_customer = sales_totals(w.fact_sales, ["sale_customer_id"])
+    per_customer = warehouse_totals(w, ["sale_customer_id"])
     joined = per_customer.join(w.dim_customer.select("sale_customer_id", "customer_country"), "sale_customer_id")
     # After pre-aggregation each buying customer is one row, so counting rows counts buyers.
     return joined.groupBy("customer_country").agg(
@@ -141,7 +141,7 @@ GROUP BY c.sale_customer_id, c.customer_email
 def revenue_by_pet_type(w: Warehouse) -> DataFrame:
     """Revenue and distinct buying customers per pet type; customers without a pet row form
     the NULL group, so revenue sums to fact revenue."""
-    per_customer = sales_totals(w.fact_sales, ["sale_customer_id"])
+    per_customer = warehouse_totals(w, ["sale_customer_id"])
     customers = w.dim_customer.select("sale_customer_id", "customer_pet_id")
     pets = w.dim_customer_pet.select("customer_pet_id", "customer_pet_type")
     joined = per_customer.join(customers, "sale_customer_id").join(pets, "customer_pet_id", "left")
@@ -162,7 +162,7 @@ GROUP BY p.customer_pet_type
 
 def customer_store_country_matrix(w: Warehouse) -> DataFrame:
     """Revenue and sales per (customer country, store country) pair present."""
-    per_pair = sales_totals(w.fact_sales, ["sale_customer_id", "sale_store_id"])
+    per_pair = warehouse_totals(w, ["sale_customer_id", "sale_store_id"])
     customers = w.dim_customer.select("sale_customer_id", "customer_country")
     stores = w.dim_store.select("sale_store_id", "store_country")
     joined = per_pair.join(customers, "sale_customer_id").join(stores, "sale_store_id")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.functions.dates import parse_sale_date
-from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, dated, sales_totals, sql_mean
+from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, dated, sales_totals, sql_mean, \
+    warehouse_totals
 from kibble.operators.ranking import top_k, top_k_per_group
 from kibble.plans.loads import StoredWarehouse, load_warehouse
 from kibble.sources.tables import Warehouse, read_staging, work_dir
@@ -17,7 +18,7 @@ def top_10_products(w: Warehouse, k: int = 10) -> DataFrame:
 
     Ties at the cut go to the smaller name, then the smaller price; NULL revenue ranks last.
     """
-    per_product = sales_totals(w.fact_sales, ["sale_product_id"])
+    per_product = warehouse_totals(w, ["sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_name", "product_price")
     groups = combine_totals(per_product.join(products, "sale_product_id"), ["product_name", "product_price"],
                             units="total_quantity_sold")
@@ -37,7 +38,7 @@ LIMIT 10
 
 def revenue_by_category(w: Warehouse) -> DataFrame:
     """Revenue per product category (NULL one group); the totals sum to fact revenue."""
-    per_product = sales_totals(w.fact_sales, ["sale_product_id"])
+    per_product = warehouse_totals(w, ["sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_category")
     out = combine_totals(per_product.join(products, "sale_product_id"), ["product_category"])
     return out.select(F.col("product_category").alias("category_name"), "total_revenue")
@@ -69,7 +70,7 @@ GROUP BY product_name, product_price
 
 def top_product_per_category(w: Warehouse) -> DataFrame:
     """Per category (NULL one group), the product name with the highest revenue in it."""
-    per_product = sales_totals(w.fact_sales, ["sale_product_id"])
+    per_product = warehouse_totals(w, ["sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_category", "product_name")
     named = combine_totals(per_product.join(products, "sale_product_id"), ["product_category", "product_name"])
     best = top_k_per_group(named, ["product_category"],
@@ -109,7 +110,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.sale_product_id = p.sale_pr
 
 def sales_by_rating(w: Warehouse) -> DataFrame:
     """Units, revenue and number of distinct sold products per rating value (NULL one group)."""
-    per_product = sales_totals(w.fact_sales, ["sale_product_id"])
+    per_product = warehouse_totals(w, ["sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_rating")
     return per_product.join(products, "sale_product_id").groupBy("product_rating").agg(
         F.sum("units").cast("bigint").alias("units"),

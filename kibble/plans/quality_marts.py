@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kibble.operators.ranking import rows_at_extreme, top_k
 from kibble.operators.stats import least_squares, pearson
+from kibble.plans.common import warehouse_totals
 from kibble.sources.tables import Warehouse
 
 CORRELATION_CAPTION = "Pearson correlation between product_rating and total_sales_volume"
@@ -57,7 +58,7 @@ LIMIT 5
 
 def product_volumes(w: Warehouse) -> DataFrame:
     """Per product row: its rating and units sold (0 when unsold or all quantities NULL)."""
-    units = w.fact_sales.groupBy("sale_product_id").agg(F.sum("sale_quantity").alias("units"))
+    units = warehouse_totals(w, ["sale_product_id"]).select("sale_product_id", "units")
     return w.dim_product.select("sale_product_id", "product_rating").join(units, "sale_product_id", "left") \
         .select("sale_product_id", "product_rating", F.coalesce("units", F.lit(0)).alias("total_sales_volume"))
 

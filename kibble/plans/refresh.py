@@ -1,8 +1,10 @@
 """Publishing report marts, and the whole refresh: staging to warehouse to marts.
 
 Each mart is a function of the warehouse with a storage sort key. Publishing writes it with
-its declared columns and types, range-partitioned and sorted on that key, replacing the
-previous version. The marts are independent Spark jobs over the same stored warehouse, so
+its declared columns and types, range-partitioned and sorted on that key, into a new folder; when
+all are written, one manifest makes them current together. Sales totals by product, customer, store
+and month are stored beside the marts: the marts are computed from them, and a batch of new sales is
+added to them, so that only new sales are read. The marts are independent Spark jobs over the same stored warehouse, so
 they are submitted from a small thread pool: Spark runs their stages side by side, and the
 many small final stages of twenty reports no longer leave the cluster idle one after another.
 """
@@ -11,14 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.plans import customer_marts, product_marts, quality_marts, store_marts, supplier_marts, time_marts
 from kibble.plans.batches import copy_warehouse
+from kibble.plans.common import merge_totals, sales_totals, with_month
 from kibble.plans.loads import NEW_SALES, StoredWarehouse, load_warehouse
+from kibble.sources.snapshots import TableSet
 from kibble.sources.tables import Warehouse, ensure_checkpoint_dir, read_staging, work_dir, write_sorted
 
 
@@ -87,6 +91,10 @@ MARTS = (
          ("year int", f"total_revenue {MONEY}", f"revenue_change_percent {MONEY}")),
 )
 
+#: Stored sales totals, by the columns they are grouped by. Undated sales have the month NULL.
+TOTALS = {("sale_product_id",): "totals_by_product", ("sale_customer_id",): "totals_by_customer",
+          ("sale_store_id",): "totals_by_store", ("year", "month"): "totals_by_month"}
+
 PUBLISH_THREADS = 4
 
 
@@ -108,19 +116,18 @@ def as_declared(mart: Mart, report: DataFrame) -> DataFrame:
     return report.select(*out)
 
 
-def publish_mart(spark: SparkSession, mart: Mart, report: DataFrame, base: str) -> tuple[str, int, str]:
-    """Replace the table of ``mart`` under ``base`` with ``report``, typed as declared and sorted on
-    its key; return (name, rows written, sort key)."""
-    path = f"{base.rstrip('/')}/{mart.name}"
-    write_sorted(as_declared(mart, report), path, list(mart.sort_key))
-    return mart.name, spark.read.parquet(path).count(), ", ".join(mart.sort_key)
+def write_mart(marts: TableSet, mart: Mart, report: DataFrame) -> tuple[str, str]:
+    """Write ``report`` as the next version of ``mart``, typed as declared and sorted on its key; its name and folder."""
+    folder = marts.new_folder(mart.name)
+    write_sorted(as_declared(mart, report), marts.path(folder), list(mart.sort_key))
+    return mart.name, folder
 
 
 def refresh_top_10_products(spark: SparkSession, w: Warehouse, base: str) -> DataFrame:
     """Compute the best-selling products once, replace their mart under ``base`` and return them."""
     ensure_checkpoint_dir(spark)
-    report = product_marts.top_10_products(w).checkpoint()
-    publish_mart(spark, next(m for m in MARTS if m.name == "top_10_products"), report, base)
+    report, marts = product_marts.top_10_products(w).checkpoint(), TableSet(spark, base)
+    marts.switch(dict([write_mart(marts, next(m for m in MARTS if m.name == "top_10_products"), report)]))
     return report
 
 
@@ -144,12 +151,42 @@ def mart_layout_check(w: Warehouse) -> DataFrame:
     return out
 
 
+def write_totals(marts: TableSet, w: Warehouse, new_sales: DataFrame | None = None) -> dict[str, str]:
+    """Write the next version of the sales totals and return the folder of each.
+
+    With ``new_sales``, which the fact of ``w`` already holds, these are added to the current totals and the
+    rest of the fact is not read. Where the current totals and the new sales do not add up to all rows of the
+    fact, such as after a load whose marts were never published, everything is counted anew.
+    """
+    current, stored = marts.current(), None
+    if new_sales is not None and set(TOTALS.values()) <= current.keys():
+        stored = {name: marts.spark.read.parquet(marts.path(current[name])) for name in TOTALS.values()}
+        known = stored["totals_by_store"].agg(F.coalesce(F.sum("orders"), F.lit(0))).first()[0]
+        stored = stored if known + new_sales.count() == w.fact_sales.count() else None
+    folders = {}
+    for keys, name in TOTALS.items():
+        totals = sales_totals(with_month(w.fact_sales if stored is None else new_sales), keys)
+        folders[name] = marts.new_folder(name)
+        merge_totals([totals] if stored is None else [stored[name], totals], keys).write.parquet(marts.path(folders[name]))
+    return folders
+
+
 def publish_marts(spark: SparkSession, w: Warehouse, base: str, marts=MARTS,
-                  threads: int = PUBLISH_THREADS) -> DataFrame:
+                  threads: int = PUBLISH_THREADS, new_sales: DataFrame | None = None) -> DataFrame:
     """Publish every mart of ``marts`` under ``base``; one row per mart with the rows written
-    and its sort key. The row counts read the Parquet footers of the written files."""
+    and its sort key. The row counts read the Parquet footers of the written files.
+
+    All marts change at once when the last is written; until then, and if one fails, readers keep the
+    versions before. ``new_sales`` are those that the warehouse gained since the marts were last published.
+    """
+    target = TableSet(spark, base)
+    folders = write_totals(target, w, new_sales)
+    totals = {keys: spark.read.parquet(target.path(folders[name])) for keys, name in TOTALS.items()}
+    w = replace(w, totals=totals)
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        rows = list(pool.map(lambda m: publish_mart(spark, m, m.build(w), base), marts))
+        folders |= dict(pool.map(lambda m: write_mart(target, m, m.build(w)), marts))
+    target.switch(folders)
+    rows = [(m.name, spark.read.parquet(target.path(folders[m.name])).count(), ", ".join(m.sort_key)) for m in marts]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, sort_key string")
 
 
@@ -196,18 +233,16 @@ def refresh_marts_after_batch(spark: SparkSession, staging: DataFrame, warehouse
     """
     load_warehouse(spark, staging, warehouse)
     store = StoredWarehouse(spark, warehouse)
-    publish_marts(spark, store.tables(), marts)
-    month = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
-    revenue = F.sum("sale_total_price")
-    gained = store.read(NEW_SALES).groupBy(*month).agg(F.count(F.lit(1)).alias("sales_added"))
-    # The stored fact holds the new sales too; those that are not new make up the revenue before.
-    after = store.read("fact_sales").join(store.read(NEW_SALES).select("id", F.lit(True).alias("is_new")), "id", "left")
-    after = after.groupBy(*month).agg(
-        F.sum(F.when(F.col("is_new").isNull(), F.col("sale_total_price"))).alias("revenue_before"), revenue.alias("revenue_after"))
+    new_sales = store.read(NEW_SALES)
+    publish_marts(spark, store.tables(), marts, new_sales=new_sales)
+    month = ["year", "month"]
+    gained = sales_totals(with_month(new_sales), month).select(*month, *[F.col(c).alias(f"new_{c}") for c in ("revenue", "priced", "orders")])
+    after = TableSet(spark, marts).read("totals_by_month")
     same = gained["year"].eqNullSafe(after["year"]) & gained["month"].eqNullSafe(after["month"])
+    before = F.when(F.col("priced") > F.col("new_priced"), F.col("revenue") - F.coalesce("new_revenue", F.lit(0)))
     return gained.join(after, same).select(
-        gained["year"], gained["month"], "sales_added",
-        *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("revenue_before", "revenue_after")])
+        gained["year"], gained["month"], F.col("new_orders").alias("sales_added"),
+        before.cast("decimal(20,2)").alias("revenue_before"), F.col("revenue").cast("decimal(20,2)").alias("revenue_after"))
 
 
 def refresh_marts_after_batch_job(spark: SparkSession, base: str) -> DataFrame:

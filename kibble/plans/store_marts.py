@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.operators.ranking import top_k, top_k_per_group
-from kibble.plans.common import MONEY_MEAN_SQL, REVENUE_SQL, UNITS_SQL, combine_totals, sales_totals
+from kibble.plans.common import MONEY_MEAN_SQL, REVENUE_SQL, UNITS_SQL, combine_totals, warehouse_totals
 from kibble.sources.tables import Warehouse
 
 
 def _store_totals(w: Warehouse, *columns: str) -> DataFrame:
-    per_store = sales_totals(w.fact_sales, ["sale_store_id"])
+    per_store = warehouse_totals(w, ["sale_store_id"])
     return per_store.join(w.dim_store.select("sale_store_id", *columns), "sale_store_id")
 
 
@@ -125,7 +125,7 @@ def store_revenue_share(w: Warehouse) -> DataFrame:
     The grand total is a scalar subquery over the per-store totals, computed once and
     embedded in the projection; no cross join and no collect.
     """
-    per_store = sales_totals(w.fact_sales, ["sale_store_id"]).select("sale_store_id", "revenue")
+    per_store = warehouse_totals(w, ["sale_store_id"]).select("sale_store_id", "revenue")
     stores = w.dim_store.select("sale_store_id", "store_name").join(per_store, "sale_store_id", "left") \
         .withColumn("total_revenue", F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)"))
     grand = stores.select(F.sum("total_revenue")).scalar()
@@ -147,7 +147,7 @@ FROM per_store
 
 def sales_by_seller(w: Warehouse) -> DataFrame:
     """Sales, revenue and units per seller row with at least one sale."""
-    per_seller = sales_totals(w.fact_sales, ["sale_seller_id"])
+    per_seller = warehouse_totals(w, ["sale_seller_id"])
     sellers = w.dim_seller.select("sale_seller_id", "seller_email", "seller_country")
     return per_seller.join(sellers, "sale_seller_id").select(
         "sale_seller_id", "seller_email", "seller_country", F.col("orders").cast("bigint"),
@@ -202,7 +202,7 @@ def store_category_mix(w: Warehouse) -> DataFrame:
     row per pair; the store totals come from the same small per-(store, category) table.
     The share is NULL when the store's revenue is 0 or NULL; a NULL category is one group.
     """
-    per_pair = sales_totals(w.fact_sales, ["sale_store_id", "sale_product_id"])
+    per_pair = warehouse_totals(w, ["sale_store_id", "sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_category")
     mix = combine_totals(per_pair.join(products, "sale_product_id"), ["sale_store_id", "product_category"])
     store_totals = mix.groupBy("sale_store_id").agg(F.sum("total_revenue").alias("store_revenue"))

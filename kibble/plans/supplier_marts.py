@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.operators.ranking import top_k
-from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, sales_totals, sql_mean
+from kibble.plans.common import REVENUE_SQL, UNITS_SQL, combine_totals, sql_mean, warehouse_totals
 from kibble.sources.tables import Warehouse
 
 
 def _supplier_totals(w: Warehouse, *columns: str) -> DataFrame:
-    per_product = sales_totals(w.fact_sales, ["sale_product_id"])
+    per_product = warehouse_totals(w, ["sale_product_id"])
     products = w.dim_product.select("sale_product_id", "product_supplier_id")
     suppliers = w.dim_supplier.select("product_supplier_id", *columns)
     return per_product.join(products, "sale_product_id").join(suppliers, "product_supplier_id")

@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from kibble.operators.series import change_from_previous
 from kibble.plans.common import MONEY_MEAN_SQL, REVENUE_SQL, UNITS_SQL, combine_totals, dated, sales_totals, \
-    sql_change
+    sql_change, warehouse_totals
 from kibble.sources.tables import Warehouse
 
 
 def _monthly(w: Warehouse) -> DataFrame:
-    return dated(w.fact_sales).groupBy("year", "month").agg(
-        F.sum("sale_total_price").cast("decimal(20,2)").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.avg("sale_total_price").alias("avg_order_value"),
-    )
+    months = warehouse_totals(w, ["year", "month"]).where("year is not null")
+    return combine_totals(months, ["year", "month"], mean="avg_order_value", orders="total_orders")
 
 
 def monthly_revenue(w: Warehouse) -> DataFrame:
@@ -81,8 +78,7 @@ FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS
 
 def yearly_revenue_trend(w: Warehouse) -> DataFrame:
     """Yearly revenue with percent change from the previous year present."""
-    years = dated(w.fact_sales).groupBy("year").agg(
-        F.sum("sale_total_price").cast("decimal(20,2)").alias("total_revenue"))
+    years = combine_totals(warehouse_totals(w, ["year", "month"]).where("year is not null"), ["year"])
     return change_from_previous(years, ["year"], "total_revenue", "revenue_change_percent").orderBy("year")
 
 

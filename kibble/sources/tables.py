@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    hpath, fs = _jvm_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Location of table ``name`` under ``base``: ``name.parquet`` if present, else ``name``."""
     with_suffix = f"{base.rstrip('/')}/{name}.parquet"
@@ -92,7 +98,11 @@ def write_sorted(df: DataFrame, path: str, sort_key: list[str], mode: str = "ove
 
 @dataclass
 class Warehouse:
-    """The six dimensions and the sales fact as DataFrames."""
+    """The six dimensions and the sales fact as DataFrames.
+
+    ``totals`` may hold sales totals that are stored beside the fact, by the columns they are grouped by;
+    reports read these instead of the fact.
+    """
 
     dim_customer_pet: DataFrame
     dim_customer: DataFrame
@@ -101,6 +111,7 @@ class Warehouse:
     dim_product: DataFrame
     dim_store: DataFrame
     fact_sales: DataFrame
+    totals: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, base: str) -> Warehouse:

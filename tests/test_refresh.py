@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.plans.refresh import MARTS, as_declared, full_refresh, mart_layout_check, publish_marts, refresh_marts_after_batch
+from kibble.plans.refresh import MARTS, as_declared, full_refresh, mart_layout_check, publish_marts, refresh_marts_after_batch, write_totals
 from kibble.plans.batches import copy_warehouse
+from kibble.sources.snapshots import TableSet
 from kibble.sources.tables import Warehouse, read_staging
 
 
@@ -28,7 +30,7 @@ def test_publish_marts_sorted_and_typed(spark, small_dir, scratch_dir):
     report = {r["table_name"]: r for r in publish_marts(spark, w, scratch_dir).collect()}
     assert set(report) == {m.name for m in MARTS}
     for m in MARTS:
-        stored = spark.read.parquet(f"{scratch_dir}/{m.name}")
+        stored = TableSet(spark, scratch_dir).read(m.name)
         expected = m.build(w)
         if m.name in LAYOUTS:
             assert stored.schema.simpleString() == f"struct<{LAYOUTS[m.name]}>"
@@ -48,7 +50,7 @@ def test_full_refresh_counts(spark, small_dir, scratch_dir):
     assert len(out) == 7 + len(MARTS)
     assert out["fact_sales"] > 0 and out["dim_customer"] > 0
     for m in MARTS:
-        assert out[m.name] == spark.read.parquet(f"{scratch_dir}/marts/{m.name}").count()
+        assert out[m.name] == TableSet(spark, f"{scratch_dir}/marts").read(m.name).count()
     stored = Warehouse.read(spark, f"{scratch_dir}/warehouse")
     assert out["fact_sales"] == stored.fact_sales.count()
 
@@ -84,3 +86,42 @@ def test_months_restated_by_a_batch(spark, small_dir, scratch_dir):
     assert {m: r.sales_added for m, r in months.items()} == {m: n for m, n in gained.items() if n}
     assert all((r.revenue_before, r.revenue_after) == (old.get(m, (None, 0))[0], new[m][0]) for m, r in months.items())
     assert refresh_marts_after_batch(spark, staging, folder, f"{scratch_dir}/marts").isEmpty()
+
+
+def _stored(spark, folder):
+    marts = TableSet(spark, folder)
+    return {m.name: sorted(map(str, marts.read(m.name).collect())) for m in MARTS}
+
+
+def test_marts_after_a_batch_equal_a_full_computation(spark, small_dir, scratch_dir):
+    folder, marts = f"{scratch_dir}/warehouse", f"{scratch_dir}/marts"
+    copy_warehouse(Warehouse.read(spark, small_dir), folder)
+    publish_marts(spark, Warehouse.read(spark, folder), marts)
+    staging = read_staging(spark, small_dir)
+    refresh_marts_after_batch(spark, staging, folder, marts)
+    publish_marts(spark, Warehouse.read(spark, folder), f"{scratch_dir}/anew")
+    assert _stored(spark, marts) == _stored(spark, f"{scratch_dir}/anew")
+
+
+def test_totals_that_miss_a_load_are_counted_anew(spark, small_dir, scratch_dir):
+    w, marts = Warehouse.read(spark, small_dir), TableSet(spark, scratch_dir)
+    old, new = w.fact_sales.where("id % 3 > 0"), w.fact_sales.where("id % 3 = 0")
+    reads = []
+    for held, added in ((old, None), (w.fact_sales, new), (w.fact_sales, new.where("id % 2 = 0"))):
+        marts.switch(write_totals(marts, replace(w, fact_sales=held), added))
+        reads.append(sorted(marts.read("totals_by_month").collect(), key=str))
+    assert reads[1] == reads[2] != reads[0]
+    assert sum(r.orders for r in reads[1]) == w.fact_sales.count()
+
+
+def test_readers_keep_all_old_marts_when_publishing_stops_half_way(spark, small_dir, scratch_dir):
+    w = Warehouse.read(spark, small_dir)
+    publish_marts(spark, w, scratch_dir)
+    before = _stored(spark, scratch_dir)
+    fewer = replace(w, fact_sales=w.fact_sales.where("id % 2 = 0"))
+    broken = replace(MARTS[-1], build=lambda _: spark.range(1).select(F.raise_error(F.lit("stopped")).alias("year")))
+    with pytest.raises(Exception):
+        publish_marts(spark, fewer, scratch_dir, marts=(*MARTS[:-1], broken))
+    assert _stored(spark, scratch_dir) == before
+    publish_marts(spark, fewer, scratch_dir)
+    assert _stored(spark, scratch_dir) != before
