@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kibble.sources.tables import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -27,7 +29,8 @@ def assign_dense_keys(
     How it scales: rows are spread over ``buckets`` content-hash buckets; each bucket is
     numbered by a window partitioned on the bucket (no global sort, no single partition), and
     a bucket's starting offset is the running total of the bucket sizes before it. Only the
-    ``buckets``-row table of sizes is ordered in one place, and it is broadcast back.
+    ``buckets``-row table of sizes is ordered in one place, and it is broadcast back. The rows
+    are stored once they are numbered within their buckets, so that ``df`` is computed once.
     ``offset`` may be a column expression, such as a scalar subquery on the existing maximum
     key, so appended members continue after existing ones.
     """
@@ -35,8 +38,9 @@ def assign_dense_keys(
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = tagged.withColumn("_pos", F.row_number().over(within))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = tagged.withColumn("_pos", F.row_number().over(within)).checkpoint()
+    sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a bounded table, ordered in a single partition and broadcast.
     starts = sizes.withColumn(
         "_start",

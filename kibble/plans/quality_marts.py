@@ -73,12 +73,31 @@ def rating_sales_correlation(w: Warehouse) -> DataFrame:
         F.col("r").alias("correlation_value"), F.lit(CORRELATION_CAPTION).alias("description"))
 
 
+_VOLUMES_SQL = """
+FROM (SELECT product_rating, COALESCE(SUM(sale_quantity), 0) AS volume FROM dim_product LEFT JOIN fact_sales USING (sale_product_id)
+      GROUP BY sale_product_id, product_rating)
+WHERE product_rating IS NOT NULL
+"""
+
+RATING_SALES_CORRELATION_SQL = f"""
+SELECT COALESCE(corr(volume::DOUBLE, product_rating::DOUBLE), 'NaN'::DOUBLE) AS correlation_value, '{CORRELATION_CAPTION}' AS description
+{_VOLUMES_SQL}
+"""
+
+
 def rating_quantity_regression(w: Warehouse) -> DataFrame:
     """One row: least-squares line volume = intercept + slope * rating over rated products."""
     fit = least_squares(product_volumes(w), "product_rating", "total_sales_volume")
     return fit.select(F.col("n").alias("products"), "slope", "intercept", "r_squared")
 
 
+RATING_QUANTITY_REGRESSION_SQL = f"""
+SELECT COUNT(*) AS products, regr_slope(volume::DOUBLE, product_rating::DOUBLE) AS slope,
+       regr_intercept(volume::DOUBLE, product_rating::DOUBLE) AS intercept, regr_r2(volume::DOUBLE, product_rating::DOUBLE) AS r_squared
+{_VOLUMES_SQL}
+"""
+
+
 def highest_rated_products_job(spark: SparkSession, base: str) -> DataFrame:
     return highest_rated_products(Warehouse.read(spark, base))
 

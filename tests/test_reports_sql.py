@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from kibble.plans import baskets
 from kibble.plans import customer_history
 from kibble.plans import customer_marts
 from kibble.plans import integrity
@@ -21,6 +22,7 @@ from kibble.plans import time_marts
 from tests.oracle import duck, differences
 
 CASES = [
+    (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customer_history.customer_address_history_job, customer_history.CUSTOMER_ADDRESS_HISTORY_SQL),
     (customer_history.customer_email_spellings_job, customer_history.CUSTOMER_EMAIL_SPELLINGS_SQL),
     (customer_history.customer_retention_cohorts_job, customer_history.CUSTOMER_RETENTION_COHORTS_SQL),
@@ -50,6 +52,8 @@ CASES = [
     (quality_marts.highest_rated_products_job, quality_marts.HIGHEST_RATED_PRODUCTS_SQL),
     (quality_marts.lowest_rated_products_job, quality_marts.LOWEST_RATED_PRODUCTS_SQL),
     (quality_marts.most_reviewed_products_job, quality_marts.MOST_REVIEWED_PRODUCTS_SQL),
+    (quality_marts.rating_sales_correlation_job, quality_marts.RATING_SALES_CORRELATION_SQL),
+    (quality_marts.rating_quantity_regression_job, quality_marts.RATING_QUANTITY_REGRESSION_SQL),
     (staging_profiles.sale_date_parsing_job, staging_profiles.SALE_DATE_PARSING_SQL),
     (staging_profiles.staging_null_profile_job, staging_profiles.STAGING_NULL_PROFILE_SQL),
     (staging_profiles.repeated_staging_rows_job, staging_profiles.REPEATED_STAGING_ROWS_SQL),
