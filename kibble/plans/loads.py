@@ -50,6 +50,8 @@ from kibble.sources.tables import Warehouse, path_exists, read_staging, work_dir
 
 QUARANTINE = "quarantined_sales"
 CHECKS = "load_checks"
+# Files of the dimensions that a load has checked, with the range of their keys.
+CHECKED, CHECKED_SCHEMA = "checked_files", "table_name string, files array<string>, lowest bigint, highest bigint"
 # Dated staging sales with their looked-up keys, written once per fact load.
 RESOLVED = "resolved_sales"
 # Sales about to be appended to the fact, while their keys are checked.
@@ -115,15 +117,35 @@ _BUILDERS = {
 }
 
 
-def _hard_checks(store: StoredWarehouse) -> DataFrame:
-    """Checks over the stored dimensions that must hold before sales are appended: one row
-    per check with the number of violations."""
-    rows = []
+def _unchecked(store: StoredWarehouse, name: str, key: str) -> tuple[DataFrame, DataFrame, tuple]:
+    """What no load has checked yet of table ``name``: the rows of its new files, the keys these share with
+    checked files, and an entry for ``CHECKED``.
+
+    The entry holds the files and their lowest and highest key. New members get keys above all stored ones, so
+    checked files are only read again where a new file's keys lie in their range.
+    """
+    stored = store.read(name)
+    checked = store.read(CHECKED)
+    entries = [] if checked is None else checked.where(F.col("table_name") == name).collect()
+    files = set(stored.inputFiles())
+    new = sorted(files.difference(*[e.files for e in entries])) if entries else sorted(files)
+    fresh = _typed(store.spark.read.parquet(*new), name) if new else stored.limit(0)
+    lowest, highest = fresh.agg(F.min(key), F.max(key)).first() if new else (None, None)
+    near = [f for e in entries if None not in (lowest, e.lowest) and e.lowest <= highest and e.highest >= lowest for f in e.files if f in files]
+    keys = fresh.select(key)
+    shared = _typed(store.spark.read.parquet(*near), name).select(key).join(keys, key, "left_semi") if near else keys.limit(0)
+    return fresh, shared, (name, new, lowest, highest)
+
+
+def _hard_checks(store: StoredWarehouse) -> tuple[DataFrame, list[tuple]]:
+    """Checks of the dimension rows that no load has checked yet, which must hold before sales are appended:
+    one row per check with the number of violations, and the entries to add to ``CHECKED`` once they hold."""
+    rows, entries = [], []
     for t in WAREHOUSE_TABLES[:-1]:
-        df = store.read(t.name)
-        # Primary key repeats and NULLs from one grouped pass over the table.
-        pk = F.col(t.primary_key)
-        per_key = df.groupBy(pk.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        fresh, shared, entry = _unchecked(store, t.name, t.primary_key)
+        entries.append(entry)
+        # Primary key repeats and NULLs from one grouped pass.
+        per_key = fresh.select(t.primary_key).unionByName(shared).groupBy(F.col(t.primary_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         rows.append(per_key.agg(
             F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("_dup"),
             F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("_null"),
@@ -133,18 +155,19 @@ def _hard_checks(store: StoredWarehouse) -> DataFrame:
             F.struct(F.lit(t.name).alias("table_name"), F.lit("not null " + t.primary_key).alias("check_name"),
                      F.col("_null").alias("violations"), F.lit(True).alias("blocking"))))))
         for key in t.unique_keys:
-            rows.append(unique_violations(df, list(key)).select(
+            alike = store.read(t.name).select(*key).join(fresh.select(*key).distinct(), list(key), "left_semi")
+            rows.append(unique_violations(alike, list(key)).select(
                 F.lit(t.name).alias("table_name"), F.lit("unique " + ", ".join(key)).alias("check_name"),
                 F.col("violating_keys").alias("violations"), F.lit(False).alias("blocking")))
         for column, parent in t.foreign_keys:
             p = TABLES_BY_NAME[parent]
-            rows.append(orphan_report(df, column, store.read(parent), p.primary_key).select(
+            rows.append(orphan_report(fresh, column, store.read(parent), p.primary_key).select(
                 F.lit(t.name).alias("table_name"), F.lit(f"foreign key {column}").alias("check_name"),
                 F.col("orphan_rows").alias("violations"), F.lit(True).alias("blocking")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    return out, [e for e in entries if e[1]]
 
 
 def _fact_checks(new_sales: DataFrame, w: Warehouse) -> DataFrame:
@@ -204,10 +227,13 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, base: str,
             quarantined = store.replace(resolved.where(unresolved(resolved)), quarantine)
             # The new sales are stored aside first: what is checked is exactly what is appended.
             fresh = store.replace(_typed(build_fact(resolved, existing), name), NEW_SALES)
-            checks = store.replace(_hard_checks(store).unionByName(_fact_checks(fresh, w)), CHECKS)
+            dimension_checks, checked = _hard_checks(store)
+            checks = store.replace(dimension_checks.unionByName(_fact_checks(fresh, w)), CHECKS)
             failed = checks.where(F.col("blocking") & (F.col("violations") > 0))
             if not failed.isEmpty():
                 raise LoadCheckError(f"key checks failed: {failed.collect()}")
+            if checked:
+                store.append(spark.createDataFrame(checked, CHECKED_SCHEMA).coalesce(1), CHECKED)
             report.append((QUARANTINE, 0, quarantined.count()))
             # Stored by day, so that later loads and reports on some days skip the files of others.
             write_sorted(_typed(fresh, name), store.path(name), ["sale_date", "id"], "append")

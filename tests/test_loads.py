@@ -1,5 +1,6 @@
 """What the warehouse load stores and reports, and the sample that ignores file splits."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kibble.model import WAREHOUSE_TABLES
@@ -21,6 +22,20 @@ def test_a_second_load_reports_the_same_counts_and_all_keys_are_checked(spark, s
     assert spark.read.parquet(f"{folder}/supplier_conflicts").count() == pairs.count()
 
 
+def test_a_repeated_key_added_between_loads_stops_the_next_one(spark, small_dir):
+    folder, staging = work_dir(spark, "load-test"), read_staging(spark, small_dir)
+    loads.load_warehouse(spark, staging, folder)
+    store = loads.StoredWarehouse(spark, folder)
+    files = {f for r in store.read(loads.CHECKED).where("table_name = 'dim_seller'").collect() for f in r.files}
+    assert files == set(store.read("dim_seller").inputFiles())
+    sales = store.read("fact_sales").count()
+    store.append(store.read("dim_seller").limit(1), "dim_seller")  # a repeated key made up for the test
+    for _ in range(2):
+        with pytest.raises(loads.LoadCheckError, match="primary key sale_seller_id"):
+            loads.load_warehouse(spark, staging, folder)
+    assert store.read("fact_sales").count() == sales
+
+
 def test_only_absent_tables_are_created(spark, small_dir):
     folder, like = work_dir(spark, "create-test"), Warehouse.read(spark, small_dir)
     like.dim_store.write.parquet(f"{folder}/dim_store")
