@@ -1,4 +1,4 @@
-"""Loading in batches: a staging batch into an existing warehouse, and CSV exports file by file.
+"""Loading in batches: a staging batch into an existing warehouse, and CSV exports in file order.
 
 Both rest on the incremental load of ``kibble.plans.loads``: members and sales are appended
 only when their identity is absent from the stored tables, new members get keys after the
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from kibble.model import PRODUCT_KEY
 from kibble.plans.imports import PARTITION, export_partition, import_csv_export, staged_rows
 from kibble.plans.loads import QUARANTINE, load_warehouse
+from kibble.plans.warehouse import BATCH
 from kibble.sources.tables import Warehouse, path_exists, read_staging, read_table, work_dir
 
 PROGRESS = "load_progress"
+# Export files that one load takes together.
+FILES_AT_ONCE = 100
 
 
 def incremental_warehouse_load(spark: SparkSession, staging: DataFrame, base: str) -> DataFrame:
@@ -53,7 +56,7 @@ def resume_load(spark: SparkSession, staging: DataFrame, base: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# CSV exports, one file at a time
+# CSV exports, in file order
 # ---------------------------------------------------------------------------------------------
 
 def _first_file(accepted: DataFrame, identity: list[str], where=None) -> DataFrame:
@@ -83,13 +86,15 @@ def new_members_per_file(accepted: DataFrame) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in parts])
 
 
-def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    """Load the export files of ``lines`` one at a time, in file name order, into the warehouse
-    under ``base``/warehouse; per file, accepted records and new members (0 for a file whose
-    records were all rejected).
+def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
+    """Load the export files of ``lines`` in file name order into the warehouse under ``base``/warehouse;
+    per file, accepted records and new members (0 for a file whose records were all rejected).
+
+    A load takes up to ``files_at_once`` files together. Members, survivors and keys are the same as if the
+    files were loaded one by one.
 
     The files are first parsed together into ``base``/staging, which has a partition per file; each
-    load then reads its own partition. A progress table records each finished file. Run again after a
+    load then reads its own partitions. A progress table records the finished files. Run again after a
     stop, it goes on from the first unfinished file: unfinished files are imported again, which replaces
     what the stopped run stored of them. Only the list of file names reaches the driver.
     """
@@ -103,10 +108,12 @@ def batch_by_batch_load(spark: SparkSession, lines: DataFrame, base: str) -> Dat
     if names:
         import_csv_export(lines, staging_base)
     staged = staged_rows(spark, staging_base)
-    for name in names:
-        rows = staged.where(F.col(PARTITION) == export_partition(F.lit(name)))
+    for first in range(0, len(names), files_at_once):
+        together = spark.createDataFrame([(name,) for name in names[first:first + files_at_once]], "file_name string").coalesce(1)
+        partitions = [r[0] for r in together.select(export_partition(F.col("file_name"))).collect()]
+        rows = staged.where(F.col(PARTITION).isin(partitions)).withColumn(BATCH, F.col("source_file"))
         load_warehouse(spark, rows, f"{base.rstrip('/')}/warehouse")
-        spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(progress_path)
+        together.write.mode("append").parquet(progress_path)
     return every_file.join(new_members_per_file(staged), "file_name", "left").fillna(0).orderBy("file_name")
 
 

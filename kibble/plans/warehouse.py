@@ -8,6 +8,10 @@ The same functions serve a first load and an incremental one: members are "new"
 identity (NULL equal to NULL) is absent from the existing table, new members get keys after
 the existing maximum, and existing rows never change. A first load is an incremental load
 into empty tables, so loads repeat and resume safely.
+
+Staging may hold several batches at once, told apart by a column ``batch``. Then the members, the
+survivors and the keys are those that loading one batch after the other, in the order of that
+column, would give: a member is taken from its earliest batch, and keys follow the batches.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from kibble.operators.keys import assign_dense_keys
 from kibble.operators.survivor import keep_first
 
 FACT_KEY_BUCKETS = 1 << 16
+BATCH = "batch"
 
 # Survivor orders: the first row in this order (ascending, NULLs first) gives the attributes.
 CUSTOMER_ORDER = ("customer_age", "customer_first_name", "customer_last_name", "customer_country",
@@ -53,40 +58,51 @@ SALE_LOOKUP_COLUMNS = (*PRODUCT_KEY, "seller_email", "customer_email", "store_na
 # Members per dimension (without keys)
 # ---------------------------------------------------------------------------------------------
 
+def _batch(rows: DataFrame) -> list[str]:
+    return [BATCH] if BATCH in rows.columns else []
+
+
+def _survivors(rows: DataFrame, identity, order) -> DataFrame:
+    """One row per identity: of its earliest batch, the first in ``order``."""
+    batch = _batch(rows)
+    return keep_first(rows.select(*identity, *order, *batch), identity, [*batch, *order])
+
+
+def _distinct(rows: DataFrame, identity) -> DataFrame:
+    """Distinct identities, with the earliest batch of each."""
+    return _survivors(rows, identity, ()) if _batch(rows) else rows.select(*identity).distinct()
+
+
 def pet_members(staging: DataFrame) -> DataFrame:
     """Distinct (type, name, breed) among rows with a pet type; NULL name or breed equal."""
-    return staging.where(F.col("customer_pet_type").isNotNull()).select(*PET_KEY).distinct()
+    return _distinct(staging.where(F.col("customer_pet_type").isNotNull()), PET_KEY)
 
 
 def customer_members(staging: DataFrame) -> DataFrame:
     """One row per non-NULL customer e-mail: the youngest (NULL age first), then by attributes."""
-    rows = staging.where(F.col("customer_email").isNotNull()).select("customer_email", *CUSTOMER_ORDER)
-    return keep_first(rows, ["customer_email"], CUSTOMER_ORDER)
+    return _survivors(staging.where(F.col("customer_email").isNotNull()), ["customer_email"], CUSTOMER_ORDER)
 
 
 def seller_members(staging: DataFrame) -> DataFrame:
     """One row per non-NULL seller e-mail: the alphabetically first last name, then attributes."""
-    rows = staging.where(F.col("seller_email").isNotNull()).select("seller_email", *SELLER_ORDER)
-    return keep_first(rows, ["seller_email"], SELLER_ORDER)
+    return _survivors(staging.where(F.col("seller_email").isNotNull()), ["seller_email"], SELLER_ORDER)
 
 
 def supplier_members(staging: DataFrame) -> DataFrame:
     """Every distinct seven-column supplier description with a name (NULL equal to NULL)."""
-    return staging.where(F.col("supplier_name").isNotNull()).select(*SUPPLIER_COLUMNS).distinct()
+    return _distinct(staging.where(F.col("supplier_name").isNotNull()), SUPPLIER_COLUMNS)
 
 
 def product_members(staging: DataFrame) -> DataFrame:
     """One row per six-part product key among rows with a name; the survivor's supplier
     name and e-mail are kept for the supplier lookup."""
-    rows = staging.where(F.col("product_name").isNotNull()).select(*PRODUCT_KEY, *PRODUCT_ORDER)
-    return keep_first(rows, PRODUCT_KEY, PRODUCT_ORDER)
+    return _survivors(staging.where(F.col("product_name").isNotNull()), PRODUCT_KEY, PRODUCT_ORDER)
 
 
 def store_members(staging: DataFrame) -> DataFrame:
     """One row per store e-mail (all NULL e-mails one store) among rows with a store name;
     the alphabetically first name wins, then the other attributes."""
-    rows = staging.where(F.col("store_name").isNotNull()).select("store_email", *STORE_ORDER)
-    return keep_first(rows, ["store_email"], STORE_ORDER)
+    return _survivors(staging.where(F.col("store_name").isNotNull()), ["store_email"], STORE_ORDER)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -128,7 +144,7 @@ def lookup(dim: DataFrame, identity, key: str, prefix: str = "") -> DataFrame:
 def build_pets(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New pet rows with keys."""
     fresh = new_members(pet_members(staging), existing, PET_KEY)
-    keyed = assign_dense_keys(fresh, PET_KEY, "customer_pet_id", next_key_offset(existing, "customer_pet_id"))
+    keyed = assign_dense_keys(fresh, PET_KEY, "customer_pet_id", next_key_offset(existing, "customer_pet_id"), groups=_batch(fresh))
     return keyed.select(*DIM_CUSTOMER_PET.column_names)
 
 
@@ -139,7 +155,7 @@ def build_customers(staging: DataFrame, pets: DataFrame, existing: DataFrame | N
     pet_keys = lookup(pets, PET_KEY, "customer_pet_id")
     linked = fresh.join(pet_keys, list(PET_KEY), "left")
     keyed = assign_dense_keys(linked, ["customer_email"], "sale_customer_id",
-                              next_key_offset(existing, "sale_customer_id"))
+                              next_key_offset(existing, "sale_customer_id"), groups=_batch(fresh))
     return keyed.select(*DIM_CUSTOMER.column_names)
 
 
@@ -147,7 +163,7 @@ def build_sellers(staging: DataFrame, existing: DataFrame | None = None) -> Data
     """New seller rows with keys."""
     fresh = new_members(seller_members(staging), existing, ["seller_email"])
     keyed = assign_dense_keys(fresh, ["seller_email"], "sale_seller_id",
-                              next_key_offset(existing, "sale_seller_id"))
+                              next_key_offset(existing, "sale_seller_id"), groups=_batch(fresh))
     return keyed.select(*DIM_SELLER.column_names)
 
 
@@ -156,7 +172,7 @@ def build_suppliers(staging: DataFrame, existing: DataFrame | None = None) -> Da
     elsewhere each get a row; supplier_unique_violations reports them."""
     fresh = new_members(supplier_members(staging), existing, SUPPLIER_COLUMNS)
     keyed = assign_dense_keys(fresh, SUPPLIER_COLUMNS, "product_supplier_id",
-                              next_key_offset(existing, "product_supplier_id"))
+                              next_key_offset(existing, "product_supplier_id"), groups=_batch(fresh))
     return keyed.select(*DIM_SUPPLIER.column_names)
 
 
@@ -167,7 +183,7 @@ def build_products(staging: DataFrame, suppliers: DataFrame, existing: DataFrame
     supplier_keys = lookup(suppliers, ["supplier_name", "supplier_email"], "product_supplier_id")
     linked = fresh.join(supplier_keys, ["supplier_name", "supplier_email"], "left")
     keyed = assign_dense_keys(linked, PRODUCT_KEY, "sale_product_id",
-                              next_key_offset(existing, "sale_product_id"))
+                              next_key_offset(existing, "sale_product_id"), groups=_batch(fresh))
     return keyed.select(*DIM_PRODUCT.column_names)
 
 
@@ -175,7 +191,7 @@ def build_stores(staging: DataFrame, existing: DataFrame | None = None) -> DataF
     """New store rows with keys."""
     fresh = new_members(store_members(staging), existing, ["store_email"])
     keyed = assign_dense_keys(fresh, ["store_email"], "sale_store_id",
-                              next_key_offset(existing, "sale_store_id"))
+                              next_key_offset(existing, "sale_store_id"), groups=_batch(fresh))
     return keyed.select(*DIM_STORE.column_names)
 
 
@@ -187,7 +203,7 @@ def dated_sales(staging: DataFrame) -> DataFrame:
     """Staging rows with a sale date text, the date parsed (NULL when it does not parse)."""
     return staging.where(F.col("sale_date").isNotNull()).select(
         *SALE_LOOKUP_COLUMNS, "sale_quantity", "sale_total_price",
-        parse_sale_date("sale_date").alias("sale_date"),
+        parse_sale_date("sale_date").alias("sale_date"), *_batch(staging),
     )
 
 
@@ -211,7 +227,7 @@ def resolve_sales(staging: DataFrame, products: DataFrame, sellers: DataFrame, c
         F.col("sale_product_id").isNull().alias("no_product"),
         F.col("sale_seller_id").isNull().alias("no_seller"),
         F.col("sale_customer_id").isNull().alias("no_customer"),
-        F.col("sale_store_id").isNull().alias("no_store"),
+        F.col("sale_store_id").isNull().alias("no_store"), *_batch(sales),
     )
 
 
@@ -242,7 +258,7 @@ def sales_with_failed_lookups(staging: DataFrame) -> DataFrame:
 
 def distinct_sales(resolved: DataFrame) -> DataFrame:
     """Resolved sales, one row per distinct seven sale values (NULL equal to NULL)."""
-    return resolved.where(~unresolved(resolved)).select(*SALE_VALUES).distinct()
+    return _distinct(resolved.where(~unresolved(resolved)), SALE_VALUES)
 
 
 def sales_of_same_days(existing: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -260,5 +276,5 @@ def build_fact(resolved: DataFrame, existing: DataFrame | None = None) -> DataFr
     known = None if existing is None else sales_of_same_days(existing, resolved)
     fresh = new_members(distinct_sales(resolved), known, SALE_VALUES)
     keyed = assign_dense_keys(fresh, SALE_VALUES, "id", next_key_offset(existing, "id"),
-                              buckets=FACT_KEY_BUCKETS)
+                              buckets=FACT_KEY_BUCKETS, groups=_batch(fresh))
     return keyed.select(*FACT_SALES.column_names)

@@ -79,7 +79,7 @@ def test_batch_by_batch_totals_and_resume(spark, small_dir, scratch_dir, monkeyp
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(batches, "load_warehouse", stopping)
-        batch_by_batch_load(spark, lines, part)
+        batch_by_batch_load(spark, lines, part, files_at_once=1)
     resumed = batch_by_batch_load(spark, lines, part).collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in report]
     v = Warehouse.read(spark, f"{part}/warehouse")
