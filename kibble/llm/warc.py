@@ -20,17 +20,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kibble.llm.tables import cut_lineage
 from kibble.sources.tables import read_table, work_dir
 
 #: Compressed size at which a file is closed, and payload bytes aimed at for each shard, which is one task.
 FILE_BYTES, SHARD_BYTES = 64 << 20, 64 << 20
 #: The date that every record carries, so that reruns write the same bytes.
 RECORD_DATE = datetime(2000, 1, 1, tzinfo=UTC)
-#: To cut shards, payload bytes are totalled in this many equal slices of the range of page ids.
-SLICES = 4096
 
 
 def payload_digest(payload: bytes) -> str:
@@ -102,34 +101,23 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return large.join(groups, "digest").select("page_id", "digest", "holder")
 
 
-def _shard_starts(pages: DataFrame, shard_bytes: int) -> list[int]:
-    """First ids of the shards after the first, from payload sizes by slice of the id range.
+def _shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """First ids of the shards after the first: a page's shard follows from the payload bytes of all smaller ids.
 
-    Slices that hold more than a shard are counted again in finer slices until they don't or hold one id.
+    Sizes are added up within partitions in id order, and from partition to partition. Eight bytes for each
+    shard reach the driver.
     """
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return []
-    ranges, sizes = [(low, high)], []
-    while ranges:
-        again = []
-        for low, high in ranges:
-            width = (high - low) // SLICES + 1
-            slice_ = F.floor((F.col("page_id") - low) / width).cast("long")
-            for row in pages.where(F.col("page_id").between(low, high)).groupBy(slice_.alias("at")).agg(F.sum("size").alias("size")).collect():
-                start = low + row["at"] * width
-                if row["size"] > shard_bytes and width > 1:
-                    again.append((start, min(high, start + width - 1)))
-                else:
-                    sizes.append((start, row["size"]))
-        ranges = again
-    starts, held = [], 0
-    for start, size in sorted(sizes):
-        if held and held + size > shard_bytes:
-            starts.append(start)
-            held = 0
-        held += size
-    return starts
+    sized = pages.groupBy("page_id").agg(F.sum("size").alias("size")).repartitionByRange("page_id")
+    sized = cut_lineage(sized.select(F.spark_partition_id().alias("part"), "page_id", "size"))
+
+    def total_before(*order: str, within: tuple[str, ...] = ()) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(earlier), F.lit(0))
+
+    parts = sized.groupBy("part").agg(F.sum("size").alias("size")).select("part", total_before("part").alias("start"))
+    placed = sized.withColumn("before", total_before("page_id", within=("part",))).join(F.broadcast(parts), "part")
+    firsts = placed.groupBy(F.expr(f"(start + before) div {int(shard_bytes)}")).agg(F.min("page_id").alias("page_id"))
+    return np.sort(firsts.select("page_id").toArrow()["page_id"].to_numpy())[1:]
 
 
 def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, file_bytes: int = FILE_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -152,11 +140,10 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fil
     notes = _revisits(brief, min_revisit_bytes).distinct()
     notes = notes.select("page_id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "holder")
     whole = rows.select("page_id", F.lit(1).alias("kind"), "url", "html", F.lit(None).cast("binary").alias("digest"), F.lit(None).cast("long").alias("holder"))
-    bounds = np.array(starts, np.int64)
 
     @F.pandas_udf("int")
     def shard_of(page_id: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, page_id.to_numpy(), "right").astype(np.int32))
+        return pd.Series(np.searchsorted(starts, page_id.to_numpy(), "right").astype(np.int32))
 
     dealt = notes.union(whole).withColumn("shard", shard_of(F.coalesce("page_id", F.lit(-(1 << 63)))))
     dealt = dealt.repartitionById(len(starts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "kind", "url", "html")

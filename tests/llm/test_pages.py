@@ -39,6 +39,20 @@ def test_the_same_pages_give_the_same_files(spark):
     assert manifests[0] == manifests[1]
 
 
+def test_shards_hold_the_pages_between_equal_steps_of_bytes(spark):
+    sizes = [(7, 30), (-5, 10), (7, 15), (100, 25), (8, 0), (1 << 60, 200), (101, 5)]
+    pages = spark.createDataFrame(sizes, "page_id long, size long").repartition(4)
+    ids = sorted({page for page, _ in sizes})
+    jobs = []
+    for shard_bytes in (1, 40, 1000):
+        shard = [sum(size for page, size in sizes if page < i) // shard_bytes for i in ids]
+        spark.sparkContext.setJobGroup(f"shards of {shard_bytes}", "")
+        assert warc._shard_starts(pages, shard_bytes).tolist() == [i for i, here, last in zip(ids[1:], shard[1:], shard) if here != last]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"shards of {shard_bytes}")))
+    assert jobs[0] == jobs[1] == jobs[2] > 0
+    assert warc._shard_starts(pages.limit(0), 10).tolist() == []
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
