@@ -10,6 +10,7 @@ with the equal segment in full; pairs that share a key are verified on all 64 bi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -28,6 +29,9 @@ from kibble.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+#: Bytes of a text that are cut into words at once.
+BLOCK_BYTES = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 #: Bit position and width of the segments; the segment after the last is the first.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -58,15 +62,20 @@ def codeword_index(words: np.ndarray) -> np.ndarray:
     return (words ^ _error_of_remainder()[_remainder(words)]) >> 11
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """64-bit SimHash of a UTF-8 text over its word shingles, repeats included; 0 without words."""
-    words = text.translate(LOWER).split()
-    if not words:
-        return 0
+def _blocks(text: bytes) -> Iterator[bytes]:
+    """Parts of about ``BLOCK_BYTES`` bytes that cut no word."""
+    low = 0
+    while len(text) - low > BLOCK_BYTES and (space := SPACE.search(text, low + BLOCK_BYTES)):
+        yield text[low : space.start()]
+        low = space.start()
+    yield text[low:]
+
+
+def _bits_set(words: list[bytes], width: int) -> np.ndarray:
+    """How often each of the 64 bits is set in the hashes of all shingles of ``width`` words."""
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.append(0, ends[:-1] + 1)
-    width = min(shingle_words, len(words))
     digest = xxhash.xxh64_digest
     spans = zip(starts[: len(words) - width + 1].tolist(), ends[width - 1 :].tolist())
     hashes = b"".join([digest(joined[a:b], SEED) for a, b in spans])
@@ -74,7 +83,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     table = np.frombuffer(hashes, np.uint8).reshape(-1, 8)
     for at in range(0, len(table), 1 << 14):
         set_bits += np.unpackbits(table[at : at + (1 << 14)], axis=1).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * set_bits > len(table)).tobytes(), "big")
+    return set_bits
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """64-bit SimHash of a UTF-8 text over its word shingles, repeats included; 0 without words.
+
+    A long text is read in blocks. The last words of a block begin the first shingles of the next.
+    """
+    set_bits, shingles, words = np.zeros(64, np.int64), 0, []
+    for block in _blocks(text):
+        words += block.translate(LOWER).split()
+        if len(words) >= shingle_words:
+            set_bits += _bits_set(words, shingle_words)
+            shingles += len(words) - shingle_words + 1
+            words = words[len(words) - shingle_words + 1 :]
+    if not shingles and words:
+        set_bits, shingles = _bits_set(words, len(words)), 1
+    return int.from_bytes(np.packbits(2 * set_bits > shingles).tobytes(), "big")
 
 
 def with_fingerprints(docs: DataFrame, text_col: str, name: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -112,7 +138,9 @@ def link_fingerprints(prints: DataFrame, column: str) -> DataFrame:
 
     A pair is found once for each key it shares, so it may repeat.
     """
-    keys = prints.select(F.col(column)).distinct().mapInArrow(_file_under_keys, "key long, print long")
+    # Each fingerprint becomes dozens of keys, so the few bytes they come from are dealt to a fixed number of tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.select(F.col(column)).distinct().repartition(tasks, column).mapInArrow(_file_under_keys, "key long, print long")
     left, right = keys.toDF("key", "left"), keys.toDF("key", "right")
     near = (F.col("left") < F.col("right")) & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= MAX_BITS)
     return left.join(right, "key").where(near).select("left", "right")

@@ -1,7 +1,11 @@
 """Exact, near and embedding duplicates against brute force on small tables with odd rows."""
 
+import random
+import re
+
 import numpy as np
 import pytest
+import xxhash
 
 from kibble.llm import embedding_dedup, exact_dedup, simhash
 from kibble.llm.components import connected_components
@@ -110,3 +114,21 @@ def test_a_link_at_the_edge_of_a_block_counts_once(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     got = embedding_dedup.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.n_links for r in got} == {i: int(i < 2) for i, _ in rows}
+
+
+def plain_fingerprint(text: str, size: int) -> int:
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text.translate({c: c + 32 for c in range(65, 91)})) if w]
+    shingles = [" ".join(words[i : i + size]) for i in range(len(words) - size + 1)] or ([" ".join(words)] if words else [])
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
+def test_fingerprints_are_the_majority_of_all_shingle_hashes(monkeypatch, block_bytes):
+    monkeypatch.setattr(simhash, "BLOCK_BYTES", block_bytes)
+    draw = random.Random(3)
+    # made-up texts of few different words, with white space of all kinds between and around them
+    texts = ["", " \n", *["".join(draw.choices(["A", "b", "é", "\u00a0", " ", "  ", "\t", "\n"], k=draw.randrange(60))) for _ in range(150)]]
+    for text in texts:
+        for size in (1, 3, 6):
+            assert simhash.fingerprint(text.encode(), size) == plain_fingerprint(text, size), (text, size)
