@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,17 @@ def basket_names(w: Warehouse) -> DataFrame:
     return sales.join(w.dim_product.select("sale_product_id", "product_name"), "sale_product_id").select(*BASKET, "product_name").distinct()
 
 
-def pairs_in_baskets(names: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
-    """Every pair of names of each basket once: ``product_a`` < ``product_b``.
+def pairs_in_baskets(names: DataFrame, block_names: int = BLOCK_NAMES, basket: Sequence[str] = BASKET) -> DataFrame:
+    """Every pair of names of each basket once: ``product_a`` < ``product_b``. The columns ``basket`` tell baskets apart.
 
     The names of a crowded basket are dealt to blocks, and every two blocks meet under a key of their own, so
     the pairs of one basket are made in many tasks.
     """
-    sizes = names.groupBy(*BASKET).agg(F.ceil(F.count("*") / block_names).cast("int").alias("blocks"))
-    dealt = names.join(sizes, BASKET).withColumn("block", F.pmod(F.xxhash64("product_name"), "blocks").cast("int"))
+    sizes = names.groupBy(*basket).agg(F.ceil(F.count("*") / block_names).cast("int").alias("blocks"))
+    dealt = names.join(sizes, list(basket)).withColumn("block", F.pmod(F.xxhash64("product_name"), "blocks").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select(*BASKET, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "product_name")
-    cell = [*BASKET, "low", "high"]
+    met = met.select(*basket, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "product_name")
+    cell = [*basket, "low", "high"]
     both = met.withColumnsRenamed({"product_name": "product_a", "block": "block_a"}).join(
         met.withColumnsRenamed({"product_name": "product_b", "block": "block_b"}), cell)
     here = (F.least("block_a", "block_b") == F.col("low")) & (F.greatest("block_a", "block_b") == F.col("high"))

@@ -11,10 +11,13 @@ from kibble.plans import customer_history
 from kibble.plans import customer_marts
 from kibble.plans import integrity
 from kibble.plans import loads
+from kibble.plans import member_updates
 from kibble.plans import product_marts
 from kibble.plans import quality_marts
+from kibble.plans import recommendations
 from kibble.plans import refresh
 from kibble.plans import staging_profiles
+from kibble.plans import stock
 from kibble.plans import store_marts
 from kibble.plans import supplier_marts
 from kibble.plans import time_marts
@@ -42,6 +45,9 @@ CASES = [
     (loads.create_warehouse_tables_job, loads.CREATE_WAREHOUSE_TABLES_SQL),
     (loads.load_row_funnel_job, loads.LOAD_ROW_FUNNEL_SQL),
     (loads.unresolved_sale_dimensions_job, loads.UNRESOLVED_SALE_DIMENSIONS_SQL),
+    (member_updates.update_members_job, member_updates.UPDATE_MEMBERS_SQL),
+    (recommendations.recommend_products_job, recommendations.RECOMMEND_PRODUCTS_SQL),
+    (stock.stock_cover_job, stock.STOCK_COVER_SQL),
     (refresh.top_10_products_job, product_marts.TOP_10_PRODUCTS_SQL),
     (product_marts.revenue_by_category_job, product_marts.REVENUE_BY_CATEGORY_SQL),
     (product_marts.product_reviews_job, product_marts.PRODUCT_REVIEWS_SQL),
