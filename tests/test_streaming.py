@@ -41,6 +41,16 @@ def test_monthly_revenue_and_restart(spark, small_dir, scratch_dir):
     assert _sorted(result) == _sorted(batch)
 
 
+def test_small_files_share_a_micro_batch(spark, small_dir, scratch_dir):
+    source = f"{scratch_dir}/in"
+    _split(spark, small_dir, source, 3)
+    for limit, batches in (({}, 1), ({"bytes_per_trigger": 1}, 3)):
+        rows = []
+        stream = staging.staging_stream(spark, source, **limit)
+        staging.run_until_caught_up(stream, f"{scratch_dir}/{batches}", "count", lambda batch, _, rows=rows: rows.append(batch.count()))
+        assert len(rows) == batches and sum(rows) == read_staging(spark, small_dir).count()
+
+
 def test_top_products_by_units(spark, small_dir, scratch_dir):
     source = f"{scratch_dir}/in"
     _split(spark, small_dir, source, 3)
