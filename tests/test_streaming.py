@@ -132,6 +132,30 @@ def test_csv_ingest_matches_batch_import_and_restarts(spark, scratch_dir):
     assert result.where("id = 1 AND source_file = 'export (1).csv'").first()["product_description"] == "two\nlines"
 
 
+def test_export_lines_stay_in_the_tasks_that_read_them(spark, scratch_dir):
+    # Made-up lines. They are numbered as they stand in their files, in as few partitions as they were read in.
+    source = f"{scratch_dir}/watch"
+    os.makedirs(source)
+    for i in range(6):
+        with open(f"{source}/{i}.csv", "w") as f:
+            f.writelines(f"{i}-{n}\n" for n in range(1, 4))
+    batches = []
+
+    def number(batch, _):
+        lines = csv_ingest.number_lines(batch).persist()
+        batches.append((batch.rdd.getNumPartitions(), lines.rdd.getNumPartitions(), _sorted(lines)))
+        lines.unpersist()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        staging.run_until_caught_up(csv_ingest.csv_line_stream(spark, source), f"{scratch_dir}/out", "lines", number)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    [(read, kept, lines)] = batches
+    assert kept == read
+    assert lines == [(f"{i}.csv", n, f"{i}-{n}") for i in range(6) for n in range(1, 4)]
+
+
 def test_warehouse_stream_restarts_without_losing_or_doubling_rows(spark, small_dir, scratch_dir):
     source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
     _split(spark, small_dir, source, 3, 0, 2)
