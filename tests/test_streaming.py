@@ -74,6 +74,15 @@ def test_deduplicate_across_batches_and_restart(spark, small_dir, scratch_dir):
     assert result.exceptAll(full.distinct()).isEmpty()
 
 
+def test_deduplicate_small_files_in_one_batch(spark, small_dir, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for _ in range(3):
+        read_staging(spark, small_dir).coalesce(1).write.mode("append").parquet(source)
+    result = staging.stream_deduplicate_staging(spark, source, out)
+    assert result.count() == read_staging(spark, small_dir).distinct().count()
+    assert [d for d in os.listdir(f"{out}/distinct_staging") if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_store_windows_drop_late_rows(spark, scratch_dir):
     # Made-up sales, one file and so one batch each: three on-time days, then a sale far behind the
     # watermark. A watermark drops late rows from the second batch after the one that raised it.
