@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from decimal import Decimal
@@ -83,6 +84,27 @@ def test_deduplicate_small_files_in_one_batch(spark, small_dir, scratch_dir):
     assert [d for d in os.listdir(f"{out}/distinct_staging") if d.startswith("batch_id=")] == ["batch_id=0"]
 
 
+def test_deduplicate_keeps_seen_rows_on_disk(spark, small_dir, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    read_staging(spark, small_dir).coalesce(1).write.parquet(source)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    staging.stream_deduplicate_staging(spark, source, out)
+    with open(f"{out}/checkpoints/distinct_staging/offsets/0") as f:
+        settings = json.loads(f.read().split("\n")[1])["conf"]
+    assert settings[provider].endswith(".RocksDBStateStoreProvider")
+    assert spark.conf.get(provider) == before
+
+
+def test_deduplicate_goes_on_from_a_checkpoint_with_state_in_memory(spark, small_dir, scratch_dir, monkeypatch):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for settings in ({}, staging.STATE_ON_DISK):
+        monkeypatch.setattr(staging, "STATE_ON_DISK", settings)
+        read_staging(spark, small_dir).coalesce(1).write.mode("append").parquet(source)
+        result = staging.stream_deduplicate_staging(spark, source, out)
+        assert result.count() == read_staging(spark, small_dir).distinct().count()
+
+
 def test_store_windows_drop_late_rows(spark, scratch_dir):
     # Made-up sales, one file and so one batch each: three on-time days, then a sale far behind the
     # watermark. A watermark drops late rows from the second batch after the one that raised it.
